@@ -46,8 +46,31 @@ def typed_orders_with_prices(sources: Sources) -> DataFrame:
     return dims.typed_orders(kept, extra=facts.PRICE_COLUMNS)
 
 
-def fact_from_sources(sources: Sources) -> DataFrame:
-    """The 32-column fact straight from the raw tables, as one lazy plan.
+@dataclass(frozen=True)
+class FactInputs:
+    """Everything the fact needs besides the orders, already cleaned.
+
+    ``product_prices`` is keyed by product id (cleaned cost and price);
+    ``dedup_suppliers`` supplies the supplier ids for the orphan check.
+    """
+
+    product_prices: DataFrame
+    dedup_suppliers: DataFrame
+    clean_inventory: DataFrame
+    dedup_incidents: DataFrame
+
+
+def fact_inputs(sources: Sources) -> FactInputs:
+    return FactInputs(
+        product_prices=facts.product_prices(clean_products(sources.products)),
+        dedup_suppliers=dedup(sources, "suppliers"),
+        clean_inventory=clean_inventory(sources.inventory_status, dedup(sources, "products")),
+        dedup_incidents=dedup(sources, "delivery_incidents"),
+    )
+
+
+def fact_from_parts(dedup_orders: DataFrame, inputs: FactInputs) -> DataFrame:
+    """The 32-column fact for already deduplicated raw orders.
 
     Shuffle economy on the order stream: deduplication leaves orders hash
     partitioned by order id, so incidents are attached right there and only
@@ -56,25 +79,27 @@ def fact_from_sources(sources: Sources) -> DataFrame:
     the orphan check and the prices, and the stock join is keyed by
     (product id, date) so a hot product's orders spread over its days.
     """
-    products = clean_products(sources.products)
-    dedup_products = dedup(sources, "products")
-    orders = keep_first(sources.purchase_orders, RAW_KEYS["purchase_orders"])
-    inc = facts.incident_matches(dedup(sources, "delivery_incidents"))
-    orders = (orders.join(inc, orders["order_id"] == inc["_inc_order_id"], "left")
-                    .drop("_inc_order_id")
-                    .transform(standardize_orders)
-                    .transform(type_and_repair_orders))
-    kept = remove_order_orphans(orders, facts.product_prices(products),
-                                dedup(sources, "suppliers"), carry=facts.PRICE_COLUMNS)
+    inc = facts.incident_matches(inputs.dedup_incidents)
+    orders = (dedup_orders.join(inc, dedup_orders["order_id"] == inc["_inc_order_id"], "left")
+              .drop("_inc_order_id")
+              .transform(standardize_orders)
+              .transform(type_and_repair_orders))
+    kept = remove_order_orphans(orders, inputs.product_prices, inputs.dedup_suppliers,
+                                carry=facts.PRICE_COLUMNS)
     typed = dims.typed_orders(kept, extra=facts.PRICE_COLUMNS + (
         "incident_id", "financial_loss_amount", "impact_level", "root_cause_category"))
     fact = (typed.transform(facts.order_measures)
                  .transform(facts.finish_incidents)
-                 .transform(lambda df: facts.with_inventory(
-                     df, clean_inventory(sources.inventory_status, dedup_products))))
+                 .transform(lambda df: facts.with_inventory(df, inputs.clean_inventory)))
     return facts.fact_projection(fact)
 
 
+def fact_from_sources(sources: Sources) -> DataFrame:
+    """The 32-column fact straight from the raw tables, as one lazy plan."""
+    orders = keep_first(sources.purchase_orders, RAW_KEYS["purchase_orders"])
+    return fact_from_parts(orders, fact_inputs(sources))
+
+
 def fact_from_clean(cleaned: Cleaned) -> DataFrame:
     """The same fact built from already cleaned (typically stored) tables."""
     typed = dims.typed_orders(cleaned.orders)

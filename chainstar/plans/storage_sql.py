@@ -31,3 +31,14 @@ WRITE_PARTITIONED_FACT_SQL = with_steps("""
     SELECT strftime(date_sk, '%Y-%m') AS financial_period_code,
            CAST(count(*) AS BIGINT) AS row_count
     FROM fact_supply_chain GROUP BY 1""")
+
+STREAM_ORDER_FACT_SQL = with_steps("SELECT * FROM fact_supply_chain")
+
+STREAM_DAILY_KPIS_SQL = with_steps("""
+    SELECT date_sk, CAST(count(*) AS BIGINT) AS fact_rows,
+           CAST(sum(quantity_ordered) AS BIGINT) AS total_quantity_ordered,
+           CAST(sum(quantity_damaged) AS BIGINT) AS total_units_damaged,
+           CAST(count(*) FILTER (WHERE binary_is_on_time = 1) AS BIGINT) AS on_time_rows,
+           CAST(count(*) FILTER (WHERE binary_is_on_time = 1) AS DOUBLE) / count(*)
+               AS on_time_delivery_rate
+    FROM fact_supply_chain GROUP BY date_sk""")
