@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainstar.functions import measures as M
 from chainstar.jobs.cleaning import clean_inventory_df, clean_orders_df, clean_products_df
 from chainstar.jobs.star import star
-from chainstar.operators.integrity import active_orders
+from chainstar.operators import integrity
 from chainstar.operators.inventory import reorder_alerts as reorder_plan
 from chainstar.plans import reports
 
@@ -99,7 +99,7 @@ def combine_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 def open_order_backlog_by_supplier(spark: SparkSession, root: str) -> DataFrame:
     """Open orders per supplier id: count, units and the oldest order date."""
-    return active_orders(clean_orders_df(spark, root)).groupBy("supplier_id").agg(
+    return integrity.active_orders(clean_orders_df(spark, root)).groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("open_orders"),
         F.sum("quantity_ordered").cast("bigint").alias("open_quantity"),
         F.min("order_date").alias("oldest_order_date"))
