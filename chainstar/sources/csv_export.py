@@ -3,7 +3,9 @@
 The exports are comma separated with a header and double-quote quoting; an
 empty text is a quoted empty field and NULL is written as ``\\N``. They are
 read with the declared schema only (the header must name the declared
-columns), so an empty string stays '' and only ``\\N`` becomes NULL. A
+columns), so an empty string stays '' and only ``\\N`` becomes NULL.
+Surrounding spaces are data (padded names and ids are part of the exports) and
+are kept in both directions. A
 malformed number or a row with the wrong number of fields fails the load
 instead of turning into NULLs. Load order is the ``ingest_seq`` column.
 """
@@ -27,6 +29,8 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "mode": "FAILFAST",
     "enforceSchema": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 """Reader options of the export format."""
 
@@ -37,6 +41,8 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "nullValue": NULL_TOKEN,
     "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 """Writer options producing the same format."""
 

@@ -56,13 +56,16 @@ def overwrite_months(spark: SparkSession, rows: DataFrame, path: str,
     Months present in ``rows`` are rewritten with a dynamic partition
     overwrite; the other listed months are emptied through a static partition
     overwrite with no rows, which makes Spark remove those partitions. Months
-    not listed are never touched.
+    not listed are never touched. ``rows`` is persisted for the two passes
+    (its months, then the write), so its plan runs once.
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PERIOD).parquet(path))
-    stored = spark.read.schema(rows.schema).parquet(path)
-    present = {r[0] for r in stored.filter(F.col(PERIOD).isin(*months))
-               .select(PERIOD).distinct().collect()}
+    rows = rows.persist()
+    try:
+        present = {r[0] for r in rows.select(PERIOD).distinct().collect()}
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PERIOD).parquet(path))
+    finally:
+        rows.unpersist()
     stale = [m for m in months if m not in present]
     if not stale:
         return
