@@ -103,13 +103,16 @@ def drop_orphan_orders(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated orders minus those with an unknown product or supplier (NOT IN rules)."""
     return cleaning.remove_order_orphans(dedup_purchase_orders(spark, root),
                                          dedup_products(spark, root),
-                                         dedup_suppliers(spark, root))
+                                         dedup_suppliers(spark, root),
+                                         raw_products=read_raw(spark, root, "products"),
+                                         raw_suppliers=read_raw(spark, root, "suppliers"))
 
 
 def drop_orphan_inventory(spark: SparkSession, root: str) -> DataFrame:
     return integrity.drop_orphans(dedup_inventory_status(spark, root),
                                   dedup_products(spark, root), "product_id",
-                                  parent_keys_unique=True)
+                                  parent_keys_unique=True,
+                                  stats_from=read_raw(spark, root, "products"))
 
 
 def clean_products_df(spark: SparkSession, root: str) -> DataFrame:
@@ -122,12 +125,15 @@ def clean_suppliers_df(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_orders_df(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_orders(read_raw(spark, root, "purchase_orders"),
-                                 dedup_products(spark, root), dedup_suppliers(spark, root))
+                                 dedup_products(spark, root), dedup_suppliers(spark, root),
+                                 raw_products=read_raw(spark, root, "products"),
+                                 raw_suppliers=read_raw(spark, root, "suppliers"))
 
 
 def clean_inventory_df(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_inventory(read_raw(spark, root, "inventory_status"),
-                                    dedup_products(spark, root))
+                                    dedup_products(spark, root),
+                                    raw_products=read_raw(spark, root, "products"))
 
 
 def clean_products(spark: SparkSession, root: str) -> DataFrame:

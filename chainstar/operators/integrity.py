@@ -11,7 +11,8 @@ CLOSED_STATUSES = ("delivered", "cancelled")
 
 
 def drop_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None,
-                 parent_keys_unique: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+                 parent_keys_unique: bool = False, carry: Sequence[str] = (),
+                 stats_from: DataFrame | None = None) -> DataFrame:
     """Remove child rows whose ``key`` is unknown to ``parent`` under SQL NOT IN rules.
 
     A row is removed when the parent is empty, or when its key is non-NULL, the
@@ -28,6 +29,11 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str
     ``carry`` names parent columns to attach to the surviving rows (NULL when
     the key had no match); this lets the fact reuse the same join. Carrying
     requires ``parent_keys_unique`` so that no child row is repeated.
+
+    ``stats_from`` may name a cheaper frame with the same emptiness and the
+    same NULL-key presence as the parent, such as the raw table a
+    deduplicated parent came from (deduplication keeps one row per key,
+    NULL included), so the two facts need no deduplication shuffle.
     """
     parent_key = parent_key or key
     if carry and not parent_keys_unique:
@@ -37,8 +43,10 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str
     if not parent_keys_unique:
         keys = keys.dropDuplicates(["_parent_key"])
     keys = keys.withColumn("_parent_hit", F.lit(True))
-    stats = parent.agg(F.struct(F.count(F.lit(1)).alias("n"),
-                                F.count_if(F.col(parent_key).isNull()).alias("nulls"))).scalar()
+    stats_source = parent if stats_from is None else stats_from
+    stats = stats_source.agg(F.struct(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(parent_key).isNull()).alias("nulls"))).scalar()
     joined = child.join(keys, child[key] == keys["_parent_key"], "left")
     keep = ((stats["n"] > 0)
             & (F.col(key).isNull() | (stats["nulls"] > 0) | F.col("_parent_hit").isNotNull()))

@@ -54,33 +54,41 @@ def clean_suppliers(raw_suppliers: DataFrame) -> DataFrame:
 
 
 def remove_order_orphans(orders: DataFrame, dedup_products: DataFrame,
-                         dedup_suppliers: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+                         dedup_suppliers: DataFrame, carry: Sequence[str] = (),
+                         raw_products: DataFrame | None = None,
+                         raw_suppliers: DataFrame | None = None) -> DataFrame:
     """NOT IN removal against products, then against suppliers.
 
     With ``carry``, ``dedup_products`` must be keyed by product id and its
-    ``carry`` columns land on the surviving orders.
+    ``carry`` columns land on the surviving orders. The raw tables, when
+    given, answer the parent's emptiness and NULL-key questions.
     """
     kept = drop_orphans(orders, dedup_products, "product_id",
-                        parent_keys_unique=True, carry=carry)
-    return drop_orphans(kept, dedup_suppliers, "supplier_id", parent_keys_unique=True)
+                        parent_keys_unique=True, carry=carry, stats_from=raw_products)
+    return drop_orphans(kept, dedup_suppliers, "supplier_id", parent_keys_unique=True,
+                        stats_from=raw_suppliers)
 
 
 def clean_orders(raw_orders: DataFrame, dedup_products: DataFrame,
-                 dedup_suppliers: DataFrame) -> DataFrame:
+                 dedup_suppliers: DataFrame, raw_products: DataFrame | None = None,
+                 raw_suppliers: DataFrame | None = None) -> DataFrame:
     """Deduplicated, standardised, dates typed and repaired, guarded fills
     applied, orphans removed. Orders without an order date stay."""
     orders = (keep_first(raw_orders, RAW_KEYS["purchase_orders"])
               .transform(standardize_orders)
               .transform(type_and_repair_orders))
-    return remove_order_orphans(orders, dedup_products, dedup_suppliers)
+    return remove_order_orphans(orders, dedup_products, dedup_suppliers,
+                                raw_products=raw_products, raw_suppliers=raw_suppliers)
 
 
-def clean_inventory(raw_inventory: DataFrame, dedup_products: DataFrame) -> DataFrame:
+def clean_inventory(raw_inventory: DataFrame, dedup_products: DataFrame,
+                    raw_products: DataFrame | None = None) -> DataFrame:
     """Deduplicated on the raw (date text, product id) pair, stock repaired,
     unknown products removed. Dates stay text: one day may have two spellings."""
     snaps = (keep_first(raw_inventory, RAW_KEYS["inventory_status"])
              .transform(repair_inventory_levels))
-    return drop_orphans(snaps, dedup_products, "product_id", parent_keys_unique=True)
+    return drop_orphans(snaps, dedup_products, "product_id", parent_keys_unique=True,
+                        stats_from=raw_products)
 
 
 @dataclass(frozen=True)
@@ -100,7 +108,9 @@ def clean_all(sources: Sources) -> Cleaned:
     return Cleaned(
         products=clean_products(sources.products),
         suppliers=clean_suppliers(sources.suppliers),
-        orders=clean_orders(sources.purchase_orders, products, suppliers),
-        inventory=clean_inventory(sources.inventory_status, products),
+        orders=clean_orders(sources.purchase_orders, products, suppliers,
+                            raw_products=sources.products, raw_suppliers=sources.suppliers),
+        inventory=clean_inventory(sources.inventory_status, products,
+                                  raw_products=sources.products),
         incidents=dedup(sources, "delivery_incidents"),
     )

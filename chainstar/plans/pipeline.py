@@ -71,7 +71,8 @@ def build_star_schema(spark: SparkSession, sources: Sources, out_root: str) -> S
     stored["fact_supply_chain"] = layout.write_layout(star.fact, f"{out_root}/fact_supply_chain")
     fact = stored["fact_supply_chain"].drop(layout.PERIOD)
     stored_star = Star(fact=fact, dim_products=stored["dim_products"],
-                       dim_suppliers=stored["dim_suppliers"], dim_date=stored["dim_date"])
+                       dim_suppliers=stored["dim_suppliers"], dim_date=stored["dim_date"],
+                       calendar_covers_fact=True)
     write_parquet(fact_row_count(fact), f"{out_root}/audits/fact_row_count")
     write_parquet(audits.orphan_audit(spark, fact, stored_star.dim_products,
                                       stored_star.dim_suppliers, stored_star.dim_date),

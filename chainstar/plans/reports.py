@@ -22,7 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainstar.functions import measures as M
-from chainstar.operators.dimensions import DIM_DATE_COLUMNS, DIM_PRODUCT_COLUMNS, DIM_SUPPLIER_COLUMNS
+from chainstar.operators.dimensions import (
+    DIM_DATE_COLUMNS,
+    DIM_PRODUCT_COLUMNS,
+    DIM_SUPPLIER_COLUMNS,
+    calendar_attributes,
+)
 from chainstar.operators.fact import FACT_COLUMNS
 from chainstar.plans.star import Star
 
@@ -76,6 +81,15 @@ def star_parts(star: Star, by: Sequence[str] = (), where: Mapping[str, Sequence]
     for dim in dims_needed:
         key, _ = DIMENSIONS[dim]
         attrs = sorted({a for a, h in homes.items() if h == dim})
+        if dim == "date" and star.calendar_covers_fact:
+            # Every fact date has its calendar row, and calendar attributes are
+            # functions of the date: derive them on the aggregated rows.
+            derived = calendar_attributes(key)
+            parts = parts.withColumns({a: derived[a] for a in attrs})
+            for attr in attrs:
+                if attr in where:
+                    parts = parts.filter(_slice(attr, where[attr]))
+            continue
         table = _dim_frame(star, dim).select(F.col(key).alias("_dim_key"), *attrs)
         filtered = False
         for attr in attrs:

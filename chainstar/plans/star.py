@@ -26,10 +26,19 @@ from chainstar.sources.schemas import RAW_KEYS
 
 @dataclass(frozen=True)
 class Star:
+    """Fact and dimensions.
+
+    ``calendar_covers_fact`` records that the calendar was derived from the
+    same cleaned orders as the fact: it spans their first to last order date,
+    so every fact date has exactly one calendar row and calendar attributes
+    can be computed from ``date_sk`` instead of joined.
+    """
+
     fact: DataFrame
     dim_products: DataFrame
     dim_suppliers: DataFrame
     dim_date: DataFrame
+    calendar_covers_fact: bool = False
 
 
 def typed_orders_with_prices(sources: Sources) -> DataFrame:
@@ -42,7 +51,8 @@ def typed_orders_with_prices(sources: Sources) -> DataFrame:
               .transform(standardize_orders)
               .transform(type_and_repair_orders))
     kept = remove_order_orphans(orders, facts.product_prices(products),
-                                dedup(sources, "suppliers"), carry=facts.PRICE_COLUMNS)
+                                dedup(sources, "suppliers"), carry=facts.PRICE_COLUMNS,
+                                raw_products=sources.products, raw_suppliers=sources.suppliers)
     return dims.typed_orders(kept, extra=facts.PRICE_COLUMNS)
 
 
@@ -58,14 +68,19 @@ class FactInputs:
     dedup_suppliers: DataFrame
     clean_inventory: DataFrame
     dedup_incidents: DataFrame
+    raw_products: DataFrame | None = None
+    raw_suppliers: DataFrame | None = None
 
 
 def fact_inputs(sources: Sources) -> FactInputs:
     return FactInputs(
         product_prices=facts.product_prices(clean_products(sources.products)),
         dedup_suppliers=dedup(sources, "suppliers"),
-        clean_inventory=clean_inventory(sources.inventory_status, dedup(sources, "products")),
+        clean_inventory=clean_inventory(sources.inventory_status, dedup(sources, "products"),
+                                        raw_products=sources.products),
         dedup_incidents=dedup(sources, "delivery_incidents"),
+        raw_products=sources.products,
+        raw_suppliers=sources.suppliers,
     )
 
 
@@ -85,7 +100,8 @@ def fact_from_parts(dedup_orders: DataFrame, inputs: FactInputs) -> DataFrame:
               .transform(standardize_orders)
               .transform(type_and_repair_orders))
     kept = remove_order_orphans(orders, inputs.product_prices, inputs.dedup_suppliers,
-                                carry=facts.PRICE_COLUMNS)
+                                carry=facts.PRICE_COLUMNS, raw_products=inputs.raw_products,
+                                raw_suppliers=inputs.raw_suppliers)
     typed = dims.typed_orders(kept, extra=facts.PRICE_COLUMNS + (
         "incident_id", "financial_loss_amount", "impact_level", "root_cause_category"))
     fact = (typed.transform(facts.order_measures)
@@ -116,6 +132,7 @@ def star_from_clean(cleaned: Cleaned) -> Star:
         dim_products=dims.dim_products(cleaned.products),
         dim_suppliers=dims.dim_suppliers(cleaned.suppliers),
         dim_date=dims.dim_date(cleaned.orders),
+        calendar_covers_fact=True,
     )
 
 
@@ -127,6 +144,7 @@ def build_star(sources: Sources) -> Star:
         dim_products=dims.dim_products(cleaned.products),
         dim_suppliers=dims.dim_suppliers(cleaned.suppliers),
         dim_date=dims.dim_date(cleaned.orders),
+        calendar_covers_fact=True,
     )
 
 

@@ -38,7 +38,7 @@ def stored_fact_inputs(statics: Sources, folder: str) -> FactInputs:
             stored[name] = spark.read.parquet(path)
         else:
             stored[name] = write_parquet(getattr(inputs, name), path)
-    return FactInputs(**stored)
+    return FactInputs(**stored, raw_products=statics.products, raw_suppliers=statics.suppliers)
 
 
 def order_stream(spark: SparkSession, orders_dir: str, files_per_batch: int = 1) -> DataFrame:
