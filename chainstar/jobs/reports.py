@@ -11,6 +11,7 @@ from chainstar.functions import measures as M
 from chainstar.jobs.cleaning import clean_inventory_df, clean_orders_df, clean_products_df
 from chainstar.jobs.star import star
 from chainstar.operators import integrity
+from chainstar.operators.inventory import days_of_supply_spread as spread_plan
 from chainstar.operators.inventory import reorder_alerts as reorder_plan
 from chainstar.plans import reports
 
@@ -107,3 +108,11 @@ def open_order_backlog_by_supplier(spark: SparkSession, root: str) -> DataFrame:
 
 def reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
     return reorder_plan(clean_products_df(spark, root), clean_inventory_df(spark, root))
+
+
+def bronze_vendor_review(spark: SparkSession, root: str) -> DataFrame:
+    return reports.bronze_vendor_review(star(spark, root))
+
+
+def days_of_supply_spread(spark: SparkSession, root: str) -> DataFrame:
+    return spread_plan(clean_inventory_df(spark, root))

@@ -31,3 +31,17 @@ def reorder_alerts(clean_products: DataFrame, clean_inventory: DataFrame) -> Dat
                     "available_stock", "reorder_point", "safety_stock_level",
                     (F.col("available_stock") < F.col("safety_stock_level"))
                     .alias("below_safety_stock")))
+
+
+def days_of_supply_spread(clean_inventory: DataFrame) -> DataFrame:
+    """Per product: how many snapshots report days of supply, their mean, and
+    the sample standard deviation, minimum and maximum - the uncertainty of
+    the stock cover a planner relies on."""
+    dos = F.col("days_of_supply_remaining")
+    return (clean_inventory.filter(F.col("product_id").isNotNull() & dos.isNotNull())
+            .groupBy("product_id")
+            .agg(F.count(F.lit(1)).alias("snapshots"),
+                 F.avg(dos.cast("double")).alias("mean_days_of_supply"),
+                 F.stddev_samp(dos.cast("double")).alias("stddev_days_of_supply"),
+                 F.min(dos).alias("min_days_of_supply"),
+                 F.max(dos).alias("max_days_of_supply")))

@@ -211,6 +211,16 @@ def supplier_scorecard(star: Star) -> DataFrame:
                     M.finish("perfect_order_rate")))
 
 
+def bronze_vendor_review(star: Star) -> DataFrame:
+    """Bronze-tier suppliers with orders: their volume and delivered on-time
+    rate, the list a buyer takes into contract renegotiation."""
+    by = ["supplier_id", "supplier_name", "supplier_country", "risk_category"]
+    parts = star_parts(star, by, where={"supplier_tier": ["Restricted Bronze Vendor"]})
+    return (parts.filter(F.col("supplier_id").isNotNull())
+            .select(*by, "fact_rows", M.finish("total_quantity_ordered"),
+                    M.finish("on_time_delivery_rate"), M.finish("logistics_defect_rate")))
+
+
 def carrier_performance(star: Star) -> DataFrame:
     transit = F.col("actual_transit_duration_days")
     parts = star_parts(star, ["carrier_name", "shipping_mode"], extra={

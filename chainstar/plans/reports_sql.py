@@ -343,3 +343,21 @@ ACTIVE_ORDERS_SQL = with_steps("""
     SELECT order_id, product_id, supplier_id, order_date, order_status
     FROM clean_purchase_orders WHERE order_status NOT IN ('delivered', 'cancelled')""")
 
+
+BRONZE_VENDOR_REVIEW_SQL = over_fact(f"""
+    SELECT supplier_id, supplier_name, supplier_country, risk_category,
+           CAST(count(*) AS BIGINT) AS fact_rows,
+           {_measures(['total_quantity_ordered', 'on_time_delivery_rate',
+                       'logistics_defect_rate'])}
+    FROM fx WHERE supplier_id IS NOT NULL AND supplier_tier = 'Restricted Bronze Vendor'
+    GROUP BY supplier_id, supplier_name, supplier_country, risk_category""")
+
+DAYS_OF_SUPPLY_SPREAD_SQL = with_steps("""
+    SELECT product_id, CAST(count(*) AS BIGINT) AS snapshots,
+           avg(CAST(days_of_supply_remaining AS DOUBLE)) AS mean_days_of_supply,
+           stddev_samp(CAST(days_of_supply_remaining AS DOUBLE)) AS stddev_days_of_supply,
+           min(days_of_supply_remaining) AS min_days_of_supply,
+           max(days_of_supply_remaining) AS max_days_of_supply
+    FROM clean_inventory_status
+    WHERE product_id IS NOT NULL AND days_of_supply_remaining IS NOT NULL
+    GROUP BY product_id""")
