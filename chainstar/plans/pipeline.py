@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainstar.functions.dates import date_from_text
 from chainstar.operators import audits
 from chainstar.plans import reports
 from chainstar.plans.cleaning import Cleaned, clean_all
@@ -52,19 +53,33 @@ def build_star_schema(spark: SparkSession, sources: Sources, out_root: str) -> S
     Order: raw snapshots, the four cleaned tables (deduplicated, standardised,
     repaired, orphans removed, imputed), then the dimensions and the fact read
     back from the stored cleaned tables (which cuts the lineage), then the
-    audits, stored beside the star. Raw inputs are only read.
+    audits, stored beside the star. Raw inputs are only read. Orders and
+    stock are stored by month and sorted by key; deduplicated incidents are
+    stored sorted by order id for the fact's incident lookups.
     """
     snapshot_tables(sources, f"{out_root}/snapshots").collect()
     cleaned = clean_all(sources)
-    stored = {}
-    for name, df in zip(CLEAN_TABLES, (cleaned.products, cleaned.suppliers, cleaned.orders,
-                                       cleaned.inventory)):
-        stored[name] = write_parquet(df, f"{out_root}/{name}")
+    stored = {
+        "clean_products": write_parquet(cleaned.products, f"{out_root}/clean_products"),
+        "clean_suppliers": write_parquet(cleaned.suppliers, f"{out_root}/clean_suppliers"),
+        # Orders and stock by month, sorted by their lookup keys; incidents
+        # sorted by order id: date and key lookups skip folders and row groups.
+        "clean_purchase_orders": layout.write_layout(
+            cleaned.orders, f"{out_root}/clean_purchase_orders",
+            sort=("product_id", "supplier_id", "order_id"), date_col="order_date",
+        ).drop(layout.PERIOD),
+        "clean_inventory_status": layout.write_layout(
+            cleaned.inventory, f"{out_root}/clean_inventory_status",
+            sort=("product_id", "snapshot_date"), date_col=date_from_text("snapshot_date"),
+        ).drop(layout.PERIOD),
+    }
+    incidents = layout.write_sorted(cleaned.incidents, f"{out_root}/dedup_delivery_incidents",
+                                    sort=("order_id",))
     cleaned_stored = Cleaned(products=stored["clean_products"],
                              suppliers=stored["clean_suppliers"],
                              orders=stored["clean_purchase_orders"],
                              inventory=stored["clean_inventory_status"],
-                             incidents=cleaned.incidents)
+                             incidents=incidents)
     star = star_from_clean(cleaned_stored)
     for name, df in zip(STAR_TABLES, (star.dim_products, star.dim_suppliers, star.dim_date)):
         stored[name] = write_parquet(df, f"{out_root}/{name}")

@@ -337,3 +337,15 @@ def aggregate_parts(star: Star) -> DataFrame:
     parts = star_parts(star, ["financial_period_code", "product_category", "supplier_country"])
     return parts.select("financial_period_code", "product_category", "supplier_country",
                         *M.PARTS)
+
+
+def measures_from_parts(parts: DataFrame, measures: Sequence[str],
+                        by: Sequence[str] = ()) -> DataFrame:
+    """Answer fact measures from stored additive parts (an aggregate table):
+    sums of the parts per ``by`` group, then the usual finishers. Equals the
+    measure over the same fact rows."""
+    unknown = set(measures) - set(M.FACT_MEASURES)
+    if unknown:
+        raise KeyError(f"not answerable from fact parts: {sorted(unknown)}")
+    return parts.groupBy(*by).agg(*M.part_rollups()).select(
+        *by, *[M.finish(m) for m in measures])

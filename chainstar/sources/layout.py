@@ -20,13 +20,14 @@ from chainstar.functions.dates import month_code
 PERIOD = "financial_period_code"
 
 
-def with_period(fact: DataFrame, date_col: str = "date_sk") -> DataFrame:
-    return fact.withColumn(PERIOD, month_code(date_col))
+def with_period(df: DataFrame, date_col="date_sk") -> DataFrame:
+    """Add the 'yyyy-MM' month of ``date_col`` (a column name or a date Column)."""
+    return df.withColumn(PERIOD, month_code(date_col))
 
 
-def arrange(fact: DataFrame, sort: Sequence[str] = ("product_sk", "order_id"),
-            partitions: int | None = None) -> DataFrame:
-    df = with_period(fact)
+def arrange(df: DataFrame, sort: Sequence[str] = ("product_sk", "order_id"),
+            partitions: int | None = None, date_col="date_sk") -> DataFrame:
+    df = with_period(df, date_col)
     keys = [PERIOD, *sort]
     if partitions:
         df = df.repartitionByRange(partitions, *keys)
@@ -35,12 +36,24 @@ def arrange(fact: DataFrame, sort: Sequence[str] = ("product_sk", "order_id"),
     return df.sortWithinPartitions(*keys)
 
 
-def write_layout(fact: DataFrame, path: str, sort: Sequence[str] = ("product_sk", "order_id"),
-                 partitions: int | None = None) -> DataFrame:
-    """Store ``fact`` partitioned by month; returns the stored table."""
-    arranged = arrange(fact, sort, partitions)
+def write_layout(df: DataFrame, path: str, sort: Sequence[str] = ("product_sk", "order_id"),
+                 partitions: int | None = None, date_col="date_sk") -> DataFrame:
+    """Store ``df`` partitioned by the month of ``date_col`` and sorted by
+    ``sort`` inside each month; returns the stored table (with the month
+    column). Rows without a date land in Spark's default partition."""
+    arranged = arrange(df, sort, partitions, date_col)
     arranged.write.partitionBy(PERIOD).parquet(path)
-    return read_layout(fact.sparkSession, path, arranged.schema)
+    return read_layout(df.sparkSession, path, arranged.schema)
+
+
+def write_sorted(df: DataFrame, path: str, sort: Sequence[str],
+                 partitions: int | None = None) -> DataFrame:
+    """Store ``df`` range-partitioned and sorted by ``sort`` (no folders), so
+    key lookups skip files and row groups by their min/max statistics."""
+    ranged = df.repartitionByRange(partitions, *sort) if partitions else \
+        df.repartitionByRange(*sort)
+    ranged.sortWithinPartitions(*sort).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_layout(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -79,10 +79,13 @@ def test_additive_measures_sum_across_groups(spark, odd_sources):
 
 def test_aggregate_table_recomputes_measures(spark, odd_sources):
     star = build_star(odd_sources)
-    parts = reports.aggregate_parts(star)
-    rolled = parts.agg(*M.part_rollups()).select(*[M.finish(m) for m in M.FACT_MEASURES])
+    stored = pipeline.aggregate_table(star, new_run_dir(spark, "test_aggregate"))
+    rolled = reports.measures_from_parts(stored, M.FACT_MEASURES)
     direct = reports.star_query(star, M.FACT_MEASURES)
     assert multiset(rolled) == multiset(direct)
+    by_country = reports.measures_from_parts(stored, M.FACT_MEASURES, by=["supplier_country"])
+    direct = reports.star_query(star, M.FACT_MEASURES, by=["supplier_country"])
+    assert multiset(by_country) == multiset(direct)
 
 
 def test_csv_round_trip(spark, odd):
@@ -269,3 +272,12 @@ def test_heavy_hitters_and_distinct_counts(spark, odd_sources):
     assert {r.supplier_id for r in est} == set(exact)
     for r in est:
         assert abs(r.n - exact[r.supplier_id]) <= max(1, 0.1 * exact[r.supplier_id])
+
+
+def test_stored_star_equals_lazy_star(spark, odd_sources):
+    stored = pipeline.build_star_schema(spark, odd_sources, new_run_dir(spark, "test_star"))
+    lazy = build_star(odd_sources)
+    assert multiset(stored.star.fact) == multiset(lazy.fact)
+    assert multiset(stored.star.dim_date) == multiset(lazy.dim_date)
+    assert multiset(stored.tables["clean_purchase_orders"]) == multiset(
+        clean_all(odd_sources).orders)
