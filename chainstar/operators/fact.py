@@ -42,45 +42,65 @@ def product_prices(products: DataFrame) -> DataFrame:
                            F.col("unit_price").alias("_unit_price"))
 
 
+def financial_columns() -> dict:
+    qty = F.col("quantity_ordered")
+    cost, price = F.col("_unit_cost"), F.col("_unit_price")
+    return {
+        "cost_of_goods_sold": (qty * cost).cast(AMOUNT),
+        "gross_expected_revenue": (qty * price).cast(AMOUNT),
+        "gross_projected_profit": (qty * (price - cost)).cast(AMOUNT),
+    }
+
+
 def with_financials(orders: DataFrame) -> DataFrame:
     """Amounts on the *ordered* quantity at the product's cost and price.
 
     Expects ``_unit_cost``/``_unit_price`` (NULL when the product is unknown).
     Shipping is not part of the projected profit.
     """
-    qty = F.col("quantity_ordered")
-    cost, price = F.col("_unit_cost"), F.col("_unit_price")
-    return orders.withColumns({
-        "cost_of_goods_sold": (qty * cost).cast(AMOUNT),
-        "gross_expected_revenue": (qty * price).cast(AMOUNT),
-        "gross_projected_profit": (qty * (price - cost)).cast(AMOUNT),
-    })
+    return orders.withColumns(financial_columns())
+
 
 
 def with_fulfillment(orders: DataFrame) -> DataFrame:
     """Backlog is ordered - received (NULL if either is). The net volume is a
     shortfall: ordered - received - damaged with missing parts read as 0, so a
     perfect order gives 0 and it may be negative."""
+    return orders.withColumns(fulfillment_columns())
+
+
+def fulfillment_columns() -> dict:
     ordered, received, damaged = (F.col("quantity_ordered"), F.col("quantity_received"),
                                   F.col("quantity_damaged"))
-    return orders.withColumns({
+    return {
         "warehouse_backlog_volume": ordered - received,
         "net_perfect_fulfillment_volume":
             ordered - F.coalesce(received, F.lit(0)) - F.coalesce(damaged, F.lit(0)),
-    })
+    }
 
 
-def with_lead_times(orders: DataFrame) -> DataFrame:
-    return orders.withColumns({
+
+def lead_time_columns() -> dict:
+    return {
         "actual_transit_duration_days": F.datediff("actual_delivery_date", "order_date"),
         "contractual_transit_duration_days": F.datediff("promised_delivery_date", "order_date"),
-    })
+    }
+
+
+def with_lead_times(orders: DataFrame) -> DataFrame:
+    """Days from the order date to the delivery dates; NULL without an end date."""
+    return orders.withColumns(lead_time_columns())
+
 
 
 def with_flags(orders: DataFrame) -> DataFrame:
     """On time is NULL unless both delivery dates are known; damage and
     customs flags are always 0 or 1."""
-    return orders.withColumns({
+    return orders.withColumns(flag_columns())
+
+
+def flag_columns() -> dict:
+    return {
         "binary_is_on_time":
             (F.col("actual_delivery_date") <= F.col("promised_delivery_date")).cast("int"),
         "binary_contains_damage":
@@ -88,7 +108,8 @@ def with_flags(orders: DataFrame) -> DataFrame:
         "binary_customs_disrupted":
             F.coalesce(F.col("customs_clearance_status").isin(*CUSTOMS_DISRUPTED),
                        F.lit(False)).cast("int"),
-    })
+    }
+
 
 
 def snapshot_matches(clean_inventory: DataFrame) -> DataFrame:
@@ -151,11 +172,10 @@ def finish_incidents(df: DataFrame) -> DataFrame:
 
 
 def order_measures(typed: DataFrame) -> DataFrame:
-    """All per-order derivations that need no other table."""
-    return (typed.transform(with_financials)
-                 .transform(with_fulfillment)
-                 .transform(with_lead_times)
-                 .transform(with_flags))
+    """All per-order derivations that need no other table, as one projection
+    (financials, fulfilment, lead times, flags)."""
+    return typed.withColumns({**financial_columns(), **fulfillment_columns(),
+                              **lead_time_columns(), **flag_columns()})
 
 
 def fact_projection(df: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from chainstar.plans.cleaning import (
     clean_all,
     clean_inventory,
     clean_products,
+    clean_suppliers,
     dedup,
     remove_order_orphans,
 )
@@ -24,21 +25,48 @@ from chainstar.sources.raw import Sources
 from chainstar.sources.schemas import RAW_KEYS
 
 
-@dataclass(frozen=True)
 class Star:
     """Fact and dimensions.
 
+    Members may be given as DataFrames or as functions returning one; a
+    function runs on first use only, so a report that never touches a
+    dimension never builds (or analyses) its plan.
+
     ``calendar_covers_fact`` records that the calendar was derived from the
     same cleaned orders as the fact: it spans their first to last order date,
     so every fact date has exactly one calendar row and calendar attributes
     can be computed from ``date_sk`` instead of joined.
     """
 
-    fact: DataFrame
-    dim_products: DataFrame
-    dim_suppliers: DataFrame
-    dim_date: DataFrame
-    calendar_covers_fact: bool = False
+    _MEMBERS = ("fact", "dim_products", "dim_suppliers", "dim_date")
+
+    def __init__(self, fact, dim_products, dim_suppliers, dim_date,
+                 calendar_covers_fact: bool = False):
+        self._given = dict(zip(self._MEMBERS, (fact, dim_products, dim_suppliers, dim_date)))
+        self._built: dict[str, DataFrame] = {}
+        self.calendar_covers_fact = calendar_covers_fact
+
+    def _member(self, name: str) -> DataFrame:
+        if name not in self._built:
+            value = self._given[name]
+            self._built[name] = value() if callable(value) else value
+        return self._built[name]
+
+    @property
+    def fact(self) -> DataFrame:
+        return self._member("fact")
+
+    @property
+    def dim_products(self) -> DataFrame:
+        return self._member("dim_products")
+
+    @property
+    def dim_suppliers(self) -> DataFrame:
+        return self._member("dim_suppliers")
+
+    @property
+    def dim_date(self) -> DataFrame:
+        return self._member("dim_date")
 
 
 def typed_orders_with_prices(sources: Sources) -> DataFrame:
@@ -73,10 +101,13 @@ class FactInputs:
 
 
 def fact_inputs(sources: Sources) -> FactInputs:
+    # One product frame serves the prices and both orphan checks (its ids are
+    # those of the deduplicated products), so Spark plans its shuffle once.
+    prices = facts.product_prices(clean_products(sources.products))
     return FactInputs(
-        product_prices=facts.product_prices(clean_products(sources.products)),
+        product_prices=prices,
         dedup_suppliers=dedup(sources, "suppliers"),
-        clean_inventory=clean_inventory(sources.inventory_status, dedup(sources, "products"),
+        clean_inventory=clean_inventory(sources.inventory_status, prices,
                                         raw_products=sources.products),
         dedup_incidents=dedup(sources, "delivery_incidents"),
         raw_products=sources.products,
@@ -138,12 +169,11 @@ def star_from_clean(cleaned: Cleaned) -> Star:
 
 def build_star(sources: Sources) -> Star:
     """Lazy star over the raw tables."""
-    cleaned = clean_all(sources)
     return Star(
-        fact=fact_from_sources(sources),
-        dim_products=dims.dim_products(cleaned.products),
-        dim_suppliers=dims.dim_suppliers(cleaned.suppliers),
-        dim_date=dims.dim_date(cleaned.orders),
+        fact=lambda: fact_from_sources(sources),
+        dim_products=lambda: dims.dim_products(clean_products(sources.products)),
+        dim_suppliers=lambda: dims.dim_suppliers(clean_suppliers(sources.suppliers)),
+        dim_date=lambda: dims.dim_date(clean_all(sources).orders),
         calendar_covers_fact=True,
     )
 
