@@ -10,30 +10,31 @@ from pyspark.sql import functions as F
 from chainstar.functions.dates import date_from_text
 
 
-def unmatched_rows(fact: DataFrame, key: str, dim: DataFrame, dim_key: str | None = None):
-    """Scalar subquery: fact rows whose ``key`` is NULL or matches no dimension row.
-
-    The fact is first reduced to one count per key value (partial aggregation
-    map-side), so only distinct keys meet the dimension keys in the join.
-    """
-    dim_key = dim_key or key
-    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    known = dim.select(F.col(dim_key).alias("_dim_key")).distinct()
-    joined = per_key.join(known, per_key[key] == known["_dim_key"], "left")
-    return (joined.agg(F.coalesce(F.sum(F.when(F.col("_dim_key").isNull(), F.col("_rows"))),
-                                  F.lit(0)).cast("bigint"))
-            .scalar())
-
-
 def orphan_audit(spark: SparkSession, fact: DataFrame, dim_products: DataFrame,
                  dim_suppliers: DataFrame, dim_date: DataFrame) -> DataFrame:
     """One row counting fact rows whose product, supplier or date key has no
-    dimension row (NULL keys included). All zeros means a clean star."""
-    return spark.range(1).select(
-        unmatched_rows(fact, "product_sk", dim_products).alias("orphan_product_keys"),
-        unmatched_rows(fact, "supplier_sk", dim_suppliers).alias("orphan_supplier_keys"),
-        unmatched_rows(fact, "date_sk", dim_date).alias("orphan_date_keys"),
-    )
+    dimension row (NULL keys included). All zeros means a clean star.
+
+    One pass over the fact: rows are first counted per (product, supplier,
+    date) key combination (partially, inside each task), and only those
+    counts meet the three dimensions' key sets in left joins.
+    """
+    keys = ("product_sk", "supplier_sk", "date_sk")
+    counts = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    for key, dim in zip(keys, (dim_products, dim_suppliers, dim_date)):
+        known = dim.select(F.col(key).alias(f"_known_{key}")).distinct()
+        if key == "date_sk":
+            # One row per calendar day: bounded by the span of dates.
+            known = F.broadcast(known)
+        counts = counts.join(known, counts[key] == known[f"_known_{key}"], "left")
+
+    def missing(key: str):
+        return F.coalesce(F.sum(F.when(F.col(f"_known_{key}").isNull(), F.col("_rows"))),
+                          F.lit(0)).cast("bigint")
+
+    return counts.agg(missing("product_sk").alias("orphan_product_keys"),
+                      missing("supplier_sk").alias("orphan_supplier_keys"),
+                      missing("date_sk").alias("orphan_date_keys"))
 
 
 def grain_report(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -111,9 +111,15 @@ def calendar_attributes(d: str = "date_sk") -> dict:
     }
 
 
-def dim_date(clean_orders: DataFrame) -> DataFrame:
-    """Calendar over the cleaned order dates. ISO week numbers sit next to the
-    calendar year, so 2023-01-01 is week 52 of 2023; Sunday is weekday 0."""
-    return (date_spine(clean_orders, "order_date")
+def calendar(df: DataFrame, column: str) -> DataFrame:
+    """Calendar rows for every day between the first and last ``column`` date.
+    ISO week numbers sit next to the calendar year, so 2023-01-01 is week 52
+    of 2023; Sunday is weekday 0."""
+    return (date_spine(df, column)
             .withColumns(calendar_attributes())
             .select(*DIM_DATE_COLUMNS))
+
+
+def dim_date(clean_orders: DataFrame) -> DataFrame:
+    """Calendar over the cleaned order dates."""
+    return calendar(clean_orders, "order_date")

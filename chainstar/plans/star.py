@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -168,12 +169,23 @@ def star_from_clean(cleaned: Cleaned) -> Star:
 
 
 def build_star(sources: Sources) -> Star:
-    """Lazy star over the raw tables."""
+    """Lazy star over the raw tables.
+
+    The calendar spans the first to the last order date of the cleaned
+    orders. Those are exactly the fact's first and last ``date_sk``: the fact
+    holds at least one row for every cleaned order that has a date, and no
+    other dates. So the calendar is taken from the fact's own plan instead of
+    running the order-cleaning plan a second time.
+    """
+    @functools.cache
+    def fact() -> DataFrame:
+        return fact_from_sources(sources)
+
     return Star(
-        fact=lambda: fact_from_sources(sources),
+        fact=fact,
         dim_products=lambda: dims.dim_products(clean_products(sources.products)),
         dim_suppliers=lambda: dims.dim_suppliers(clean_suppliers(sources.suppliers)),
-        dim_date=lambda: dims.dim_date(clean_all(sources).orders),
+        dim_date=lambda: dims.calendar(fact(), "date_sk"),
         calendar_covers_fact=True,
     )
 
