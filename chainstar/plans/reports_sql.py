@@ -361,3 +361,14 @@ DAYS_OF_SUPPLY_SPREAD_SQL = with_steps("""
     FROM clean_inventory_status
     WHERE product_id IS NOT NULL AND days_of_supply_remaining IS NOT NULL
     GROUP BY product_id""")
+
+STAR_QUERY_SQL = over_fact(f"""
+    SELECT supplier_country, calendar_year, {_measures(FACT_MEASURES)},
+           (SELECT {RISK_INDEX_EXPR} FROM dim_suppliers s
+            WHERE s.supplier_country IS NOT DISTINCT FROM fx.supplier_country)
+               AS supply_chain_risk_index,
+           {status_expr(f"(SELECT {RISK_INDEX_EXPR} FROM dim_suppliers s WHERE s.supplier_country IS NOT DISTINCT FROM fx.supplier_country)")}
+               AS supply_chain_safety_status
+    FROM fx
+    WHERE calendar_year IN (2024, 2025) AND order_status IN ('delivered', 'in_transit')
+    GROUP BY supplier_country, calendar_year""")

@@ -15,7 +15,6 @@ from chainstar.operators.repair import type_and_repair_orders
 from chainstar.operators.standardize import standardize_orders
 from chainstar.plans.cleaning import (
     Cleaned,
-    clean_all,
     clean_inventory,
     clean_products,
     clean_suppliers,
