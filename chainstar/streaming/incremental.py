@@ -59,18 +59,31 @@ class FirstLoaded:
         self.order = order
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of ``batch`` whose key is new to the stream, first-loaded.
+
+        The stored keys grow with the whole stream while a batch is small, so
+        the history is only scanned: a semi join keeps the stored keys that
+        occur in this batch (the batch's keys are the build side, broadcast
+        when measured small), and the batch drops exactly those keys.
+        """
         spark = batch.sparkSession
         first = keep_first(batch, self.keys, self.order)
         key_schema = batch.select(*self.keys).schema.add(BATCH, T.LongType())
         seen = read_before(spark, self.state_path, batch_id, key_schema)
-        if seen is not None:
-            seen = seen.select(*[F.col(k).alias(f"_seen_{k}") for k in self.keys])
-            cond = None
-            for k in self.keys:
-                c = first[k].eqNullSafe(seen[f"_seen_{k}"])
-                cond = c if cond is None else cond & c
-            first = first.join(seen, cond, "left_anti")
-        return first
+        if seen is None:
+            return first
+        seen = seen.select(*[F.col(k).alias(f"_seen_{k}") for k in self.keys])
+        batch_keys = first.select(*[F.col(k).alias(f"_batch_{k}") for k in self.keys])
+        hit = None
+        for k in self.keys:
+            c = seen[f"_seen_{k}"].eqNullSafe(batch_keys[f"_batch_{k}"])
+            hit = c if hit is None else hit & c
+        already = seen.join(batch_keys, hit, "left_semi")
+        drop = None
+        for k in self.keys:
+            c = first[k].eqNullSafe(already[f"_seen_{k}"])
+            drop = c if drop is None else drop & c
+        return first.join(already, drop, "left_anti")
 
     def remember(self, new_rows: DataFrame, batch_id: int) -> None:
         write_batch(new_rows.select(*self.keys), self.state_path, batch_id)
