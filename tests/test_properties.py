@@ -281,3 +281,14 @@ def test_stored_star_equals_lazy_star(spark, odd_sources):
     assert multiset(stored.star.dim_date) == multiset(lazy.dim_date)
     assert multiset(stored.tables["clean_purchase_orders"]) == multiset(
         clean_all(odd_sources).orders)
+
+
+def test_snapshot_rewrites_an_uncommitted_attempt(spark):
+    path = new_run_dir(spark, "test_snapshot_partial")
+    local = path.replace("file:", "")
+    os.makedirs(os.path.join(local, "_temporary"))
+    rows = table(spark, "products", [dict(product_id="A")])
+    snapshot(rows, path)
+    assert [r.product_id for r in spark.read.parquet(path).collect()] == ["A"]
+    snapshot(table(spark, "products", [dict(product_id="B")]), path)
+    assert [r.product_id for r in spark.read.parquet(path).collect()] == ["A"]
