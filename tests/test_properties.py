@@ -292,3 +292,23 @@ def test_snapshot_rewrites_an_uncommitted_attempt(spark):
     assert [r.product_id for r in spark.read.parquet(path).collect()] == ["A"]
     snapshot(table(spark, "products", [dict(product_id="B")]), path)
     assert [r.product_id for r in spark.read.parquet(path).collect()] == ["A"]
+
+
+def test_hot_key_copies_do_not_change_the_fact(spark, odd_sources):
+    orders = odd_sources.purchase_orders
+    n = orders.count()
+    top = orders.agg(F.max("ingest_seq")).first()[0]
+    some = orders.filter(F.col("order_id").isNotNull()).orderBy("ingest_seq").first()
+    # Made-up later re-exports: half a table's worth of copies of one order and
+    # of a NULL-id order, each with another status and quantity.
+    copies = spark.range(n // 2).select(
+        *[F.lit(some[c]).cast(orders.schema[c].dataType).alias(c) for c in orders.columns
+          if c not in ("order_status", "quantity_ordered", "ingest_seq", "order_id")],
+        F.when(F.col("id") % 2 == 0, F.lit(some.order_id)).alias("order_id"),
+        F.lit("cancelled").alias("order_status"),
+        (F.col("id") % 7).cast("int").alias("quantity_ordered"),
+        (F.col("id") + top + 1).alias("ingest_seq"),
+    ).select(*orders.columns)
+    skewed = odd_sources.replace(purchase_orders=orders.unionByName(copies))
+    original = fact_from_sources(odd_sources)
+    assert multiset(fact_from_sources(skewed)) == multiset(original)
