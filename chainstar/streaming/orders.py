@@ -20,24 +20,18 @@ from pyspark.sql.streaming import StreamingQuery
 from chainstar.plans.star import FactInputs, fact_from_parts, fact_inputs
 from chainstar.sources.raw import Sources
 from chainstar.sources.schemas import PURCHASE_ORDERS
-from chainstar.sources.storage import path_exists, write_parquet
+from chainstar.sources.snapshots import snapshot
 from chainstar.streaming.incremental import BATCH, FirstLoaded, VersionedTotals, read_batches, write_batch
 
 DAILY_SUMS = ("fact_rows", "total_quantity_ordered", "total_units_damaged", "on_time_rows")
 
 
 def stored_fact_inputs(statics: Sources, folder: str) -> FactInputs:
-    """Clean the static tables once and store them, so batches only read them."""
+    """Clean the static tables once and store them, so batches only read them.
+    A restarted stream finds them stored (committed writes only) and reuses them."""
     inputs = fact_inputs(statics)
-    spark = inputs.product_prices.sparkSession
     names = ("product_prices", "dedup_suppliers", "clean_inventory", "dedup_incidents")
-    stored = {}
-    for name in names:
-        path = f"{folder}/{name}"
-        if path_exists(spark, path):
-            stored[name] = spark.read.parquet(path)
-        else:
-            stored[name] = write_parquet(getattr(inputs, name), path)
+    stored = {name: snapshot(getattr(inputs, name), f"{folder}/{name}") for name in names}
     return FactInputs(**stored, raw_products=statics.products, raw_suppliers=statics.suppliers)
 
 
