@@ -131,6 +131,9 @@ def refresh_fact(spark: SparkSession, sources: Sources, table_path: str, end: dt
     late copy of an old order cannot enter the window. The date filter sits
     on the order date, which the optimizer pushes below the joins. Window
     months left without rows are removed.
+
+    Only window months change: late orders of older months and changed
+    product prices reach the stored fact through a full rebuild.
     """
     first, last = refresh_window(end, days)
     fresh = fact_from_sources(sources).filter(
