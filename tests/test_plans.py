@@ -38,10 +38,42 @@ def test_no_python_evaluation(spark, sf001, name):
         assert node not in text
 
 
-@pytest.mark.parametrize("name", sorted(CORE))
+def physical_nodes(df):
+    """All nodes of the initial physical plan (before adaptive re-planning)."""
+    root = df._jdf.queryExecution().executedPlan()
+    if root.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        root = root.inputPlan()
+    nodes, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        nodes.append(node)
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return nodes
+
+
+def unbounded_global_windows(df):
+    """Windows without a partition key whose input is not a bounded top-k."""
+    out = []
+    for node in physical_nodes(df):
+        if node.getClass().getSimpleName() != "WindowExec" or not node.partitionSpec().isEmpty():
+            continue
+        child = node.children().apply(0).getClass().getSimpleName()
+        if child != "TakeOrderedAndProjectExec":
+            out.append(node)
+    return out
+
+
+@pytest.mark.parametrize("name", sorted(CORE) + ["top_suppliers_by_defect_rate"])
 def test_no_unpartitioned_window(spark, sf001, name):
-    text = plan(CORE[name](spark, sf001), "simple")
-    assert not re.search(r"Window \[[^\n]*\], \[\], \[", text)
+    job = CORE.get(name) or getattr(reports, name)
+    assert unbounded_global_windows(job(spark, sf001)) == []
+
+
+def test_window_check_detects_a_global_window(spark):
+    from pyspark.sql import Window
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert len(unbounded_global_windows(df)) == 1
 
 
 def test_first_row_is_limited_before_the_shuffle(spark, sf001):
