@@ -205,3 +205,23 @@ def test_fanout_counts_match_fact(spark, warehouse):
                                cleaned.inventory)
     total = fan.agg(F.sum("fact_rows")).first()[0]
     assert total == warehouse.fact.count() == 4
+
+
+def test_trim_removes_spaces_only_and_keeps_inner_text(spark):
+    from chainstar.operators.standardize import standardize_orders
+    df = table(spark, "purchase_orders", [
+        dict(order_id="A", order_status=" \\tIn Transit\\t ", customs_clearance_status=""),
+        dict(order_id="B", order_status="IN_TRANSIT  ", customs_clearance_status=None)])
+    got = {r.order_id: (r.order_status, r.customs_clearance_status)
+           for r in standardize_orders(df).collect()}
+    assert got == {"A": ("\\tin transit\\t", ""), "B": ("in_transit", "not_applicable")}
+
+
+def test_null_order_ids_are_one_group(spark):
+    from chainstar.operators.dedup import keep_first
+    df = table(spark, "purchase_orders", [dict(order_id=None, quantity_ordered=1),
+                                          dict(order_id=None, quantity_ordered=2),
+                                          dict(order_id="A", quantity_ordered=3)])
+    got = sorted((r.order_id is None, r.quantity_ordered)
+                 for r in keep_first(df, ["order_id"]).collect())
+    assert got == [(False, 3), (True, 1)]
