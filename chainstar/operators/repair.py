@@ -32,30 +32,39 @@ def _money(value) -> Column:
     return F.lit(str(value)).cast("decimal(18,4)")
 
 
+def valid_or(value: Column, is_valid: Column, default: Column) -> Column:
+    """``value`` where ``is_valid`` holds, else ``default``. A NULL value makes
+    any comparison NULL, so it falls to the default too."""
+    return F.when(is_valid, value).otherwise(default)
+
+
+def valid_or_keep_null(value: Column, is_valid: Column, default: Column) -> Column:
+    """Like ``valid_or`` but a NULL value stays NULL."""
+    return F.when(value.isNull() | is_valid, value).otherwise(default)
+
+
 def repair_product_numerics(products: DataFrame) -> DataFrame:
-    """Negative or NULL cost and price -> 0, lead time -> 7; weight <= 0 or NULL -> 1.0."""
+    """Cost and price must be >= 0 (else 0), lead time >= 0 (else 7 days) and
+    weight > 0 (else 1.0 kg); NULL counts as invalid."""
     cost, price = F.col("unit_cost"), F.col("unit_price")
     lead, weight = F.col("lead_time_days"), F.col("weight_kg")
     return products.withColumns({
-        "unit_cost": F.when(cost.isNull() | (cost < 0), _money(0)).otherwise(cost),
-        "unit_price": F.when(price.isNull() | (price < 0), _money(0)).otherwise(price),
-        "lead_time_days": F.when(lead.isNull() | (lead < 0), F.lit(DEFAULT_LEAD_TIME_DAYS))
-                           .otherwise(lead),
-        "weight_kg": F.when(weight.isNull() | (weight <= 0), _money(DEFAULT_WEIGHT_KG))
-                      .otherwise(weight),
+        "unit_cost": valid_or(cost, cost >= 0, _money(0)),
+        "unit_price": valid_or(price, price >= 0, _money(0)),
+        "lead_time_days": valid_or(lead, lead >= 0, F.lit(DEFAULT_LEAD_TIME_DAYS)),
+        "weight_kg": valid_or(weight, weight > 0, _money(DEFAULT_WEIGHT_KG)),
     })
 
 
 def repair_supplier_metrics(suppliers: DataFrame) -> DataFrame:
-    """Out-of-range rating -> 3.0 and risk -> 50 (bounds inclusive, NULL kept);
-    NULL on-time rate -> 0.85 with no range check."""
+    """Rating must lie in [1, 5] (else 3.0) and risk in [0, 100] (else 50),
+    bounds included, NULL kept; a NULL on-time rate becomes 0.85 and rates are
+    not range-checked."""
     rating, risk = F.col("supplier_rating"), F.col("risk_score")
-    lo_r, hi_r = RATING_RANGE
-    lo_k, hi_k = RISK_RANGE
     return suppliers.withColumns({
-        "supplier_rating": F.when((rating < lo_r) | (rating > hi_r), _money(DEFAULT_RATING))
-                            .otherwise(rating),
-        "risk_score": F.when((risk < lo_k) | (risk > hi_k), F.lit(DEFAULT_RISK)).otherwise(risk),
+        "supplier_rating": valid_or_keep_null(rating, rating.between(*RATING_RANGE),
+                                              _money(DEFAULT_RATING)),
+        "risk_score": valid_or_keep_null(risk, risk.between(*RISK_RANGE), F.lit(DEFAULT_RISK)),
         "on_time_delivery_rate": F.coalesce(F.col("on_time_delivery_rate"),
                                             _money(DEFAULT_ON_TIME_RATE)),
     })
@@ -68,9 +77,9 @@ def impute_min_order_quantity(suppliers: DataFrame) -> DataFrame:
 
 
 def repair_inventory_levels(inventory: DataFrame) -> DataFrame:
-    """Negative or NULL on-hand, allocated and in-transit stock -> 0."""
+    """On-hand, allocated and in-transit stock floor at 0; NULL reads as 0."""
     return inventory.withColumns({
-        name: F.when(F.col(name).isNull() | (F.col(name) < 0), F.lit(0)).otherwise(F.col(name))
+        name: F.greatest(F.coalesce(F.col(name), F.lit(0)), F.lit(0))
         for name in ("stock_on_hand", "stock_allocated", "stock_in_transit")
     })
 
