@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainstar.operators.dedup import keep_first
-from chainstar.sources.storage import path_exists
+from chainstar.sources.storage import path_exists, remove_own_dir
 
 BATCH = "batch_id"
 
@@ -94,13 +94,15 @@ class VersionedTotals:
 
     Version N = version N-1 plus the batch's totals, regrouped; readers take
     the newest version. A replayed batch rebuilds its version from N-1 again,
-    so nothing is counted twice.
+    so nothing is counted twice. Versions older than N-1 that this object
+    wrote itself are removed as the stream advances.
     """
 
     def __init__(self, path: str, keys: Sequence[str], sums: Sequence[str]):
         self.path = path
         self.keys = list(keys)
         self.sums = list(sums)
+        self._written: list[int] = []
 
     def apply(self, delta: DataFrame, batch_id: int) -> None:
         spark = delta.sparkSession
@@ -114,6 +116,16 @@ class VersionedTotals:
         totals = merged.groupBy(*self.keys).agg(
             *[F.sum(c).alias(c) for c in self.sums])
         write_batch(totals, self.path, batch_id)
+        self._expire(spark, batch_id)
+
+    def _expire(self, spark: SparkSession, batch_id: int) -> None:
+        """Drop versions this object wrote that no replay can need any more:
+        everything older than the version before ``batch_id``."""
+        self._written.append(batch_id)
+        keep = [b for b in self._written if b >= batch_id - 1]
+        for old in (b for b in self._written if b < batch_id - 1):
+            remove_own_dir(spark, f"{self.path}/{BATCH}={old}")
+        self._written = keep
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         df = read_batches(spark, self.path)
