@@ -1,0 +1 @@
+"""Column expressions: text, dates, surrogate keys, business tiers and the measures."""

@@ -1,0 +1 @@
+"""Compositions of operators into whole plans, and their reference SQL for tests."""

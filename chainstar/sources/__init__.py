@@ -1,0 +1 @@
+"""Reading, writing and publishing tables: schemas, CSV, snapshots, layouts, versions."""
