@@ -1,5 +1,6 @@
 """Held-out checks of the predictive jobs and a brute-force check of star_query."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -35,21 +36,15 @@ def test_forecast_beats_last_year_on_a_held_out_quarter(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     cleaned = clean_all(load_sources(spark, root))
     monthly = models.monthly_units(dims.typed_orders(cleaned.orders), cleaned.products)
-    cut = F.lit("2025-10-01")
-    forecast = models.demand_forecast(monthly.filter(F.col("month") < cut), horizon=3)
-    actual = monthly.filter(F.col("month") >= cut).withColumn(
-        "forecast_month", F.date_format("month", "yyyy-MM"))
-    last_year = monthly.select(
-        "product_category",
-        F.date_format(F.add_months("month", 12), "yyyy-MM").alias("forecast_month"),
-        F.col("units").alias("last_year"))
-    joined = (forecast.join(actual, ["product_category", "forecast_month"])
-              .join(last_year, ["product_category", "forecast_month"]))
-    err = joined.agg(
-        (F.sum(F.abs(F.col("forecast_units") - F.col("units"))) / F.sum("units")).alias("model"),
-        (F.sum(F.abs(F.col("last_year") - F.col("units"))) / F.sum("units")).alias("naive"),
-    ).first()
-    assert err.model < err.naive and err.model < 0.15
+    scores = models.forecast_backtest(monthly, dt.date(2025, 10, 1), horizon=3)
+    overall = scores.agg(
+        (F.sum(F.col("forecast_wape") * F.col("actual_units")) / F.sum("actual_units"))
+        .alias("model"),
+        (F.sum(F.col("last_year_wape") * F.col("actual_units")) / F.sum("actual_units"))
+        .alias("naive")).first()
+    assert overall.model < overall.naive and overall.model < 0.15
+    assert scores.filter(F.col("months") != 3).count() == 0
+    forecast = models.demand_forecast(monthly, horizon=3)
     assert forecast.filter(F.col("history_months") < 24).count() == 0
 
 
