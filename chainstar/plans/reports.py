@@ -54,6 +54,9 @@ def attribute_home(attr: str) -> str:
 
 
 def _slice(col: str, values) -> Column:
+    """A slicer: a list of allowed values, or a Column predicate on ``col``."""
+    if isinstance(values, Column):
+        return values
     return F.col(col).isin(*values)
 
 
@@ -119,9 +122,13 @@ def supplier_risk(star: Star, by: Sequence[str] = (),
 def star_query(star: Star, measures: Sequence[str], by: Sequence[str] = (),
                where: Mapping[str, Sequence] | None = None,
                derive: Mapping[str, Column] | None = None) -> DataFrame:
-    """Any measures by any attributes under slicers ``where`` ({attribute: values},
-    ``isin`` within a slicer, AND between slicers). ``derive`` adds caller
-    expressions computed after aggregation."""
+    """Any measures by any attributes under slicers ``where``.
+
+    ``where`` maps an attribute to the values it may take (``isin``) or to a
+    Column predicate on that attribute only, e.g.
+    ``{"calendar_year": F.col("calendar_year") >= 2024}``; slicers combine
+    with AND. ``derive`` adds caller expressions computed after aggregation.
+    """
     by = list(by)
     fact_measures = [m for m in measures if m in M.FACT_MEASURES]
     supplier_measures = [m for m in measures if m in M.SUPPLIER_MEASURES]

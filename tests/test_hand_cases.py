@@ -225,3 +225,13 @@ def test_null_order_ids_are_one_group(spark):
     got = sorted((r.order_id is None, r.quantity_ordered)
                  for r in keep_first(df, ["order_id"]).collect())
     assert got == [(False, 3), (True, 1)]
+
+
+def test_slicer_may_be_a_predicate(warehouse):
+    by_list = reports.star_query(warehouse, ["total_quantity_ordered"],
+                                 where={"calendar_year": [2024]}).first()
+    by_range = reports.star_query(warehouse, ["total_quantity_ordered"],
+                                  where={"calendar_year": F.col("calendar_year") >= 2024,
+                                         "unit_price": F.col("unit_price") > 100}).first()
+    assert by_list.total_quantity_ordered == 29
+    assert by_range.total_quantity_ordered == 25
