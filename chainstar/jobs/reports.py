@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainstar.functions import measures as M
-from chainstar.jobs.cleaning import clean_inventory_df, clean_orders_df, clean_products_df
+from chainstar.jobs.cleaning import (
+    clean_inventory_df,
+    clean_orders_df,
+    clean_products_df,
+    clean_suppliers_df,
+)
 from chainstar.jobs.star import star
 from chainstar.operators import integrity
 from chainstar.operators.inventory import days_of_supply_spread as spread_plan
 from chainstar.operators.inventory import reorder_alerts as reorder_plan
+from chainstar.operators.inventory import stock_cover_alerts as cover_plan
 from chainstar.plans import reports
 
 
@@ -116,3 +122,12 @@ def bronze_vendor_review(spark: SparkSession, root: str) -> DataFrame:
 
 def days_of_supply_spread(spark: SparkSession, root: str) -> DataFrame:
     return spread_plan(clean_inventory_df(spark, root))
+
+
+def stock_cover_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return cover_plan(clean_products_df(spark, root), clean_suppliers_df(spark, root),
+                      clean_inventory_df(spark, root))
+
+
+def lane_transit_spread(spark: SparkSession, root: str) -> DataFrame:
+    return reports.lane_transit_spread(star(spark, root))

@@ -45,3 +45,24 @@ def days_of_supply_spread(clean_inventory: DataFrame) -> DataFrame:
                  F.stddev_samp(dos.cast("double")).alias("stddev_days_of_supply"),
                  F.min(dos).alias("min_days_of_supply"),
                  F.max(dos).alias("max_days_of_supply")))
+
+
+def stock_cover_alerts(clean_products: DataFrame, clean_suppliers: DataFrame,
+                       clean_inventory: DataFrame) -> DataFrame:
+    """Products whose latest days of supply is below the time a reorder needs:
+    the product's lead time plus its supplier's declared lead-time variance
+    (0 when the supplier is unknown). Stock runs out before new stock arrives."""
+    latest = latest_snapshots(clean_inventory.filter(F.col("product_id").isNotNull())).select(
+        "product_id", F.col("snapshot_day").alias("snapshot_date"),
+        F.col("days_of_supply_remaining").alias("days_of_supply"))
+    products = clean_products.select("product_id", "supplier_id", "lead_time_days")
+    variance = clean_suppliers.select(
+        F.col("supplier_id").alias("_sid"),
+        F.col("lead_time_variance_days").alias("supplier_variance_days"))
+    joined = (latest.join(products, "product_id")
+              .join(variance, F.col("supplier_id") == F.col("_sid"), "left"))
+    needed = F.col("lead_time_days") + F.coalesce(F.col("supplier_variance_days"), F.lit(0))
+    return (joined.withColumn("reorder_days_needed", needed)
+            .filter(F.col("days_of_supply") < F.col("reorder_days_needed"))
+            .select("product_id", "snapshot_date", "days_of_supply", "lead_time_days",
+                    "supplier_variance_days", "reorder_days_needed"))

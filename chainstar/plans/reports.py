@@ -228,6 +228,30 @@ def bronze_vendor_review(star: Star) -> DataFrame:
                     M.finish("on_time_delivery_rate"), M.finish("logistics_defect_rate")))
 
 
+def lane_transit_spread(star: Star) -> DataFrame:
+    """Per supplier country and shipping mode: delivered rows, mean and sample
+    standard deviation of actual transit days, and mean promised days.
+
+    Count, sum and sum of squares are additive, so the fact is still reduced
+    per supplier key before the supplier join; the spread is computed from the
+    rolled-up moments.
+    """
+    actual = F.col("actual_transit_duration_days").cast("double")
+    promised = F.col("contractual_transit_duration_days").cast("double")
+    parts = star_parts(star, ["supplier_country", "shipping_mode"], extra={
+        "_n": F.count(actual), "_s": F.sum(actual), "_ss": F.sum(actual * actual),
+        "_pn": F.count(promised), "_ps": F.sum(promised)})
+    n, total, squares = F.col("_n"), F.col("_s"), F.col("_ss")
+    variance = F.try_divide(squares - total * total / n, n - 1)
+    return (parts.filter(n > 0).select(
+        "supplier_country", "shipping_mode", n.alias("delivered_rows"),
+        (total / n).alias("mean_actual_transit_days"),
+        # Rounding can leave a tiny negative variance for identical values.
+        F.sqrt(F.when(variance.isNotNull(), F.greatest(variance, F.lit(0.0))))
+        .alias("stddev_actual_transit_days"),
+        F.try_divide(F.col("_ps"), F.col("_pn")).alias("mean_promised_transit_days")))
+
+
 def carrier_performance(star: Star) -> DataFrame:
     transit = F.col("actual_transit_duration_days")
     parts = star_parts(star, ["carrier_name", "shipping_mode"], extra={

@@ -373,3 +373,26 @@ STAR_QUERY_SQL = over_fact(f"""
     FROM fx
     WHERE calendar_year IN (2024, 2025) AND order_status IN ('delivered', 'in_transit')
     GROUP BY supplier_country, calendar_year""")
+
+STOCK_COVER_ALERTS_SQL = with_steps("""
+    SELECT l.product_id, l.d AS snapshot_date, l.days_of_supply, p.lead_time_days,
+           s.lead_time_variance_days AS supplier_variance_days,
+           p.lead_time_days + coalesce(s.lead_time_variance_days, 0) AS reorder_days_needed
+    FROM (SELECT product_id, CAST(substr(nullif(snapshot_date, ''), 1, 10) AS DATE) AS d,
+                 days_of_supply_remaining AS days_of_supply
+          FROM clean_inventory_status WHERE product_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY product_id
+                   ORDER BY CAST(substr(nullif(snapshot_date, ''), 1, 10) AS DATE) DESC NULLS LAST,
+                            ingest_seq) = 1) l
+    JOIN clean_products p ON p.product_id = l.product_id
+    LEFT JOIN clean_suppliers s ON s.supplier_id = p.supplier_id
+    WHERE l.days_of_supply < p.lead_time_days + coalesce(s.lead_time_variance_days, 0)""")
+
+LANE_TRANSIT_SPREAD_SQL = over_fact("""
+    SELECT supplier_country, shipping_mode,
+           CAST(count(actual_transit_duration_days) AS BIGINT) AS delivered_rows,
+           avg(actual_transit_duration_days) AS mean_actual_transit_days,
+           stddev_samp(actual_transit_duration_days) AS stddev_actual_transit_days,
+           avg(contractual_transit_duration_days) AS mean_promised_transit_days
+    FROM fx GROUP BY supplier_country, shipping_mode
+    HAVING count(actual_transit_duration_days) > 0""")
