@@ -48,26 +48,32 @@ def dedup_delivery_incidents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardize_products(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated products with trimmed names, lower-case categories and storage, upper-case brands; NULL storage becomes 'ambient'."""
     return standardize.standardize_products(dedup_products(spark, root))
 
 
 def standardize_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated suppliers with trimmed names, lower-case category and contract status, upper-case country and terms, title-case city; NULL terms become 'NET 30'."""
     return standardize.standardize_suppliers(dedup_suppliers(spark, root))
 
 
 def standardize_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated orders with lower-case status, mode and customs, upper-case carrier; NULL customs becomes 'not_applicable'."""
     return standardize.standardize_orders(dedup_purchase_orders(spark, root))
 
 
 def repair_product_numerics(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated products with invalid cost, price, lead time and weight replaced by their defaults."""
     return repair.repair_product_numerics(dedup_products(spark, root))
 
 
 def repair_supplier_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated suppliers with out-of-range rating and risk replaced and a missing on-time rate set to 0.85."""
     return repair.repair_supplier_metrics(dedup_suppliers(spark, root))
 
 
 def repair_inventory_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated snapshots with negative or missing stock levels set to 0."""
     return repair.repair_inventory_levels(dedup_inventory_status(spark, root))
 
 
@@ -90,11 +96,13 @@ def fill_order_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impute_lead_time_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier lead-time variance with gaps filled by the median of the deduplicated suppliers."""
     return (impute_median(dedup_suppliers(spark, root), "lead_time_variance_days")
             .select("supplier_id", "lead_time_variance_days"))
 
 
 def impute_min_order_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier minimum order quantity with gaps filled by 100."""
     return (repair.impute_min_order_quantity(dedup_suppliers(spark, root))
             .select("supplier_id", "minimum_order_quantity"))
 
@@ -109,6 +117,7 @@ def drop_orphan_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_orphan_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated snapshots minus those of unknown products (NOT IN rules)."""
     return integrity.drop_orphans(dedup_inventory_status(spark, root),
                                   dedup_products(spark, root), "product_id",
                                   parent_keys_unique=True,
@@ -116,14 +125,17 @@ def drop_orphan_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_products_df(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned products as a lazy plan (not stored)."""
     return cleaning.clean_products(read_raw(spark, root, "products"))
 
 
 def clean_suppliers_df(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned suppliers as a lazy plan (not stored)."""
     return cleaning.clean_suppliers(read_raw(spark, root, "suppliers"))
 
 
 def clean_orders_df(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned orders as a lazy plan (not stored)."""
     return cleaning.clean_orders(read_raw(spark, root, "purchase_orders"),
                                  dedup_products(spark, root), dedup_suppliers(spark, root),
                                  raw_products=read_raw(spark, root, "products"),
@@ -131,6 +143,7 @@ def clean_orders_df(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_inventory_df(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned stock snapshots as a lazy plan (not stored)."""
     return cleaning.clean_inventory(read_raw(spark, root, "inventory_status"),
                                     dedup_products(spark, root),
                                     raw_products=read_raw(spark, root, "products"))

@@ -24,10 +24,12 @@ from chainstar.sources.storage import new_run_dir, write_parquet
 
 
 def star(spark: SparkSession, root: str) -> star_plan.Star:
+    """The lazy star (fact and dimensions) over the raw tables."""
     return star_plan.build_star(load_sources(spark, root))
 
 
 def fact(spark: SparkSession, root: str) -> DataFrame:
+    """The 32-column fact as a lazy plan (not stored)."""
     return star_plan.fact_from_sources(load_sources(spark, root))
 
 
@@ -41,26 +43,32 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_products(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned products with product and supplier surrogate keys."""
     return dims.typed_products(clean_products_df(spark, root))
 
 
 def typed_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned suppliers with their surrogate key and on-time rate."""
     return dims.typed_suppliers(clean_suppliers_df(spark, root))
 
 
 def typed_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned orders that have an order date, with both surrogate keys."""
     return dims.typed_orders(clean_orders_df(spark, root))
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension: cleaned attributes, surrogate key, price tier, margin category."""
     return dims.dim_products(clean_products_df(spark, root))
 
 
 def dim_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier dimension: cleaned attributes, surrogate key, risk category, tier."""
     return dims.dim_suppliers(clean_suppliers_df(spark, root))
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar dimension from the first to the last cleaned order date."""
     return dims.dim_date(clean_orders_df(spark, root))
 
 
@@ -69,29 +77,34 @@ def _priced_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_financials(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed order: cost of goods, expected revenue and projected profit."""
     return (facts.with_financials(_priced_orders(spark, root))
             .select("order_id", "product_sk", "cost_of_goods_sold", "gross_expected_revenue",
                     "gross_projected_profit"))
 
 
 def fact_fulfillment(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed order: warehouse backlog and perfect-fulfilment shortfall."""
     return (facts.with_fulfillment(typed_purchase_orders(spark, root))
             .select("order_id", "warehouse_backlog_volume", "net_perfect_fulfillment_volume"))
 
 
 def fact_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed order: actual and contractual transit days."""
     return (facts.with_lead_times(typed_purchase_orders(spark, root))
             .select("order_id", "actual_transit_duration_days",
                     "contractual_transit_duration_days"))
 
 
 def fact_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed order: on-time, damage and customs-disruption flags."""
     return (facts.with_flags(typed_purchase_orders(spark, root))
             .select("order_id", "binary_is_on_time", "binary_contains_damage",
                     "binary_customs_disrupted"))
 
 
 def fact_inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Typed orders with the same-day stock snapshot of their product (zeros when none)."""
     return (facts.with_inventory(typed_purchase_orders(spark, root), clean_inventory_df(spark, root))
             .select("order_id", "snapshot_stock_on_hand", "snapshot_stock_allocated",
                     "snapshot_stock_in_transit", "snapshot_max_capacity",
@@ -99,6 +112,7 @@ def fact_inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Typed orders with every incident attached (defaults when none)."""
     return (facts.with_incidents(typed_purchase_orders(spark, root),
                                  dedup_delivery_incidents(spark, root))
             .select("order_id", "incident_id", "disruption_financial_loss",
@@ -111,15 +125,18 @@ def fact_supply_chain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of fact rows, fanned-out rows included."""
     return star_plan.fact_row_count(fact(spark, root))
 
 
 def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose product, supplier or date key has no dimension row."""
     s = star(spark, root)
     return audits.orphan_audit(spark, s.fact, s.dim_products, s.dim_suppliers, s.dim_date)
 
 
 def grain_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct keys, repeated keys and excess rows of each raw table and the fact."""
     src = load_sources(spark, root)
     tables = {name: (src.table(name), keys) for name, keys in RAW_KEYS.items()}
     tables["fact_supply_chain"] = (star_plan.fact_from_sources(src), ["order_id"])
@@ -127,6 +144,7 @@ def grain_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_fanout_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that occupy more than one fact row, with the matches that multiply them."""
     out = audits.fanout_orders(typed_purchase_orders(spark, root),
                                dedup_delivery_incidents(spark, root),
                                clean_inventory_df(spark, root))
@@ -139,34 +157,42 @@ def _measure(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def total_quantity_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """Units ordered over the whole fact."""
     return _measure(spark, root, "total_quantity_ordered")
 
 
 def total_units_damaged(spark: SparkSession, root: str) -> DataFrame:
+    """Units damaged over the whole fact."""
     return _measure(spark, root, "total_units_damaged")
 
 
 def total_supply_chain_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Shipping plus cost of goods over the whole fact."""
     return _measure(spark, root, "total_supply_chain_cost")
 
 
 def total_expected_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered units at list price over the whole fact."""
     return _measure(spark, root, "total_expected_revenue")
 
 
 def gross_margin_pct(spark: SparkSession, root: str) -> DataFrame:
+    """Margin on expected revenue after shipping and cost of goods, as a fraction."""
     return _measure(spark, root, "gross_margin_pct")
 
 
 def on_time_delivery_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all fact rows delivered on time."""
     return _measure(spark, root, "on_time_delivery_rate")
 
 
 def logistics_defect_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Damaged units over ordered units."""
     return _measure(spark, root, "logistics_defect_rate")
 
 
 def perfect_order_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of fact rows on time and undamaged."""
     return _measure(spark, root, "perfect_order_rate")
 
 
@@ -176,8 +202,10 @@ def _supplier_measure(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def supply_chain_risk_index(spark: SparkSession, root: str) -> DataFrame:
+    """Mean supplier risk score / 100 over the supplier dimension."""
     return _supplier_measure(spark, root, "supply_chain_risk_index")
 
 
 def supply_chain_safety_status(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic-light status of the risk index."""
     return _supplier_measure(spark, root, "supply_chain_safety_status")
