@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainstar.functions.dates import date_from_text
+from chainstar.operators.joins import SPREAD_KEY, spread_match, spread_null_key
 from chainstar.sources.schemas import AMOUNT
 
 FACT_COLUMNS = (
@@ -125,14 +126,16 @@ def with_inventory(orders: DataFrame, clean_inventory: DataFrame) -> DataFrame:
     """Attach the product's snapshot of exactly the order date (not as-of).
 
     A left equi-join on (product id, date): the two-part key spreads a hot
-    product's orders over its days, so no single reducer sees all of them.
+    product's orders over its days, so no single reducer sees all of them,
+    and orders without a product id are spread too (they cannot match).
     Unmatched or NULL stock values become 0.
     """
     snaps = snapshot_matches(clean_inventory)
-    joined = orders.join(
+    spread = spread_null_key(orders, "product_id")
+    joined = spread.join(
         snaps,
-        (orders["product_id"] == snaps["_snap_product_id"])
-        & (orders["order_date"] == snaps["_snap_date"]),
+        spread_match(spread, snaps, "product_id", "_snap_product_id")
+        & (spread["order_date"] == snaps["_snap_date"]),
         "left")
     zero = F.lit(0)
     return joined.withColumns({
@@ -143,7 +146,8 @@ def with_inventory(orders: DataFrame, clean_inventory: DataFrame) -> DataFrame:
         "snapshot_days_of_supply": F.coalesce(F.col("days_of_supply_remaining"),
                                               F.lit(0).cast("decimal(18,4)")),
     }).drop("_snap_product_id", "_snap_date", "stock_on_hand", "stock_allocated",
-            "stock_in_transit", "maximum_capacity_stock", "days_of_supply_remaining")
+            "stock_in_transit", "maximum_capacity_stock", "days_of_supply_remaining",
+            SPREAD_KEY)
 
 
 def incident_matches(dedup_incidents: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainstar.operators.joins import SPREAD_KEY, spread_match, spread_null_key
+
 CLOSED_STATUSES = ("delivered", "cancelled")
 
 
@@ -24,7 +26,8 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str
     broadcasts the parent, whatever its size. This plan is a left outer join on
     the key, which Spark may still broadcast when the parent is measured small
     (adaptive execution) and otherwise shuffles; the two parent facts (row
-    count, NULL present) are one scalar subquery.
+    count, NULL present) are one scalar subquery. Child rows with a NULL key
+    are spread over all join partitions instead of landing in one.
 
     ``carry`` names parent columns to attach to the surviving rows (NULL when
     the key had no match); this lets the fact reuse the same join. Carrying
@@ -47,10 +50,11 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str
     stats = stats_source.agg(F.struct(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col(parent_key).isNull()).alias("nulls"))).scalar()
-    joined = child.join(keys, child[key] == keys["_parent_key"], "left")
+    spread = spread_null_key(child, key)
+    joined = spread.join(keys, spread_match(spread, keys, key, "_parent_key"), "left")
     keep = ((stats["n"] > 0)
             & (F.col(key).isNull() | (stats["nulls"] > 0) | F.col("_parent_hit").isNotNull()))
-    return joined.filter(keep).drop("_parent_key", "_parent_hit")
+    return joined.filter(keep).drop("_parent_key", "_parent_hit", SPREAD_KEY)
 
 
 def active_orders(orders: DataFrame) -> DataFrame:
