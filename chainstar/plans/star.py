@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chainstar.operators import dimensions as dims
 from chainstar.operators import fact as facts
 from chainstar.operators.dedup import keep_first
+from chainstar.operators.joins import SPREAD_KEY, spread_match, spread_null_key
 from chainstar.operators.repair import type_and_repair_orders
 from chainstar.operators.standardize import standardize_orders
 from chainstar.plans.cleaning import (
@@ -149,8 +150,10 @@ def fact_from_sources(sources: Sources) -> DataFrame:
 
 def fact_from_clean(cleaned: Cleaned) -> DataFrame:
     """The same fact built from already cleaned (typically stored) tables."""
-    typed = dims.typed_orders(cleaned.orders)
-    typed = typed.join(facts.product_prices(cleaned.products), "product_id", "left")
+    typed = spread_null_key(dims.typed_orders(cleaned.orders), "product_id")
+    prices = facts.product_prices(cleaned.products).withColumnRenamed("product_id", "_price_id")
+    typed = (typed.join(prices, spread_match(typed, prices, "product_id", "_price_id"), "left")
+             .drop("_price_id", SPREAD_KEY))
     fact = (typed.transform(facts.order_measures)
                  .transform(lambda df: facts.with_incidents(df, cleaned.incidents))
                  .transform(lambda df: facts.with_inventory(df, cleaned.inventory)))
