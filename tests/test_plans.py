@@ -103,3 +103,25 @@ def test_reports_aggregate_before_joining_dimensions(spark, sf001):
     # The fact side is aggregated (partial and final) before the product join,
     # and rolled up again after it.
     assert text.count("HashAggregate(keys=[product_sk") >= 2
+
+
+def test_null_keys_spread_over_join_partitions(spark):
+    from chainstar.operators.integrity import drop_orphans
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled",
+                                            "spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        child = spark.range(4000).select(
+            F.col("id"), F.when(F.col("id") < 3000, F.lit(None))
+            .otherwise(F.concat(F.lit("k"), (F.col("id") % 7).cast("string"))).alias("k"))
+        parent = spark.createDataFrame([("k1",), ("k2",)], "k string")
+        kept = drop_orphans(child, parent, "k")
+        sizes = [r[1] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 3000 + kept.filter(F.col("k").isNotNull()).count()
+        assert max(sizes) < 3000 / 2
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
