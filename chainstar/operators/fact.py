@@ -131,7 +131,7 @@ def with_inventory(orders: DataFrame, clean_inventory: DataFrame) -> DataFrame:
     Unmatched or NULL stock values become 0.
     """
     snaps = snapshot_matches(clean_inventory)
-    spread = spread_null_key(orders, "product_id")
+    spread = spread_null_key(orders, "product_id", salt=("order_id",))
     joined = spread.join(
         snaps,
         spread_match(spread, snaps, "product_id", "_snap_product_id")

@@ -14,7 +14,8 @@ CLOSED_STATUSES = ("delivered", "cancelled")
 
 def drop_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None,
                  parent_keys_unique: bool = False, carry: Sequence[str] = (),
-                 stats_from: DataFrame | None = None) -> DataFrame:
+                 stats_from: DataFrame | None = None,
+                 spread_by: Sequence[str] = ()) -> DataFrame:
     """Remove child rows whose ``key`` is unknown to ``parent`` under SQL NOT IN rules.
 
     A row is removed when the parent is empty, or when its key is non-NULL, the
@@ -26,8 +27,9 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str
     broadcasts the parent, whatever its size. This plan is a left outer join on
     the key, which Spark may still broadcast when the parent is measured small
     (adaptive execution) and otherwise shuffles; the two parent facts (row
-    count, NULL present) are one scalar subquery. Child rows with a NULL key
-    are spread over all join partitions instead of landing in one.
+    count, NULL present) are one scalar subquery. With ``spread_by`` (cheap
+    columns that differ between rows), child rows with a NULL key are spread
+    over all join partitions instead of landing in one.
 
     ``carry`` names parent columns to attach to the surviving rows (NULL when
     the key had no match); this lets the fact reuse the same join. Carrying
@@ -50,11 +52,15 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str
     stats = stats_source.agg(F.struct(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col(parent_key).isNull()).alias("nulls"))).scalar()
-    spread = spread_null_key(child, key)
-    joined = spread.join(keys, spread_match(spread, keys, key, "_parent_key"), "left")
+    if spread_by:
+        spread = spread_null_key(child, key, spread_by)
+        joined = spread.join(keys, spread_match(spread, keys, key, "_parent_key"), "left")
+    else:
+        joined = child.join(keys, child[key] == keys["_parent_key"], "left")
     keep = ((stats["n"] > 0)
             & (F.col(key).isNull() | (stats["nulls"] > 0) | F.col("_parent_hit").isNotNull()))
-    return joined.filter(keep).drop("_parent_key", "_parent_hit", SPREAD_KEY)
+    out = joined.filter(keep).drop("_parent_key", "_parent_hit")
+    return out.drop(SPREAD_KEY) if spread_by else out
 
 
 def active_orders(orders: DataFrame) -> DataFrame:

@@ -63,10 +63,10 @@ def remove_order_orphans(orders: DataFrame, dedup_products: DataFrame,
     ``carry`` columns land on the surviving orders. The raw tables, when
     given, answer the parent's emptiness and NULL-key questions.
     """
-    kept = drop_orphans(orders, dedup_products, "product_id",
-                        parent_keys_unique=True, carry=carry, stats_from=raw_products)
+    kept = drop_orphans(orders, dedup_products, "product_id", parent_keys_unique=True,
+                        carry=carry, stats_from=raw_products, spread_by=("ingest_seq",))
     return drop_orphans(kept, dedup_suppliers, "supplier_id", parent_keys_unique=True,
-                        stats_from=raw_suppliers)
+                        stats_from=raw_suppliers, spread_by=("ingest_seq",))
 
 
 def clean_orders(raw_orders: DataFrame, dedup_products: DataFrame,
@@ -88,7 +88,7 @@ def clean_inventory(raw_inventory: DataFrame, dedup_products: DataFrame,
     snaps = (keep_first(raw_inventory, RAW_KEYS["inventory_status"])
              .transform(repair_inventory_levels))
     return drop_orphans(snaps, dedup_products, "product_id", parent_keys_unique=True,
-                        stats_from=raw_products)
+                        stats_from=raw_products, spread_by=("ingest_seq",))
 
 
 @dataclass(frozen=True)

@@ -150,7 +150,7 @@ def fact_from_sources(sources: Sources) -> DataFrame:
 
 def fact_from_clean(cleaned: Cleaned) -> DataFrame:
     """The same fact built from already cleaned (typically stored) tables."""
-    typed = spread_null_key(dims.typed_orders(cleaned.orders), "product_id")
+    typed = spread_null_key(dims.typed_orders(cleaned.orders), "product_id", salt=("order_id",))
     prices = facts.product_prices(cleaned.products).withColumnRenamed("product_id", "_price_id")
     typed = (typed.join(prices, spread_match(typed, prices, "product_id", "_price_id"), "left")
              .drop("_price_id", SPREAD_KEY))

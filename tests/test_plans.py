@@ -118,7 +118,7 @@ def test_null_keys_spread_over_join_partitions(spark):
             F.col("id"), F.when(F.col("id") < 3000, F.lit(None))
             .otherwise(F.concat(F.lit("k"), (F.col("id") % 7).cast("string"))).alias("k"))
         parent = spark.createDataFrame([("k1",), ("k2",)], "k string")
-        kept = drop_orphans(child, parent, "k")
+        kept = drop_orphans(child, parent, "k", spread_by=("id",))
         sizes = [r[1] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 3000 + kept.filter(F.col("k").isNotNull()).count()
         assert max(sizes) < 3000 / 2
