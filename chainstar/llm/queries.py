@@ -12,8 +12,13 @@ from chainstar.llm.decontaminate import find_items
 from chainstar.llm.jaccard_join import similar_groups
 from chainstar.llm.language_id import fit_language, identify_language
 from chainstar.llm.quality_classifier import fit_quality, score_quality
+from chainstar.llm.quality_rules import apply_rules
 from chainstar.llm.samples import held_out
 from chainstar.llm.secrets import find_secrets, fit_secrets, pattern_findings
+from chainstar.llm.suffix_dedup import shared_passages
+from chainstar.llm.token_counts import count_tokens
+from chainstar.llm.token_files import read_token_files, write_token_files
+from chainstar.sources.storage import new_run_dir
 
 GOOD_FROM = 0.7
 
@@ -78,3 +83,25 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(joined(base), 256).alias("base_sha256"),
                         joined(F.col("findings")).alias("spans"))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether it survives line-by-line cleaning."""
+    return apply_rules(table(spark, folder, "documents")).drop("text")
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and longest-match tokens of every document."""
+    return count_tokens(table(spark, folder, "documents"), byte_tokenizer())
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 or more words that several documents share."""
+    return shared_passages(table(spark, folder, "documents"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token files of all documents, read them back and list their documents."""
+    path = new_run_dir(spark, "token-files")
+    write_token_files(table(spark, folder, "documents"), byte_tokenizer(), path)
+    return read_token_files(spark, path)
