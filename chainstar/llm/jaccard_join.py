@@ -8,11 +8,12 @@ sets that differ in at most ``d`` shingles agree on at least one of any
 link are missed. A part holds a few shingles, hence a passage that many texts
 share does not bring them together, as a single frequent shingle would.
 
-Texts that share a part are compared with the first of them. A 512-bit parity
-bitmap per text bounds the overlap from above; pairs that pass are decided by
-intersecting their sorted shingle arrays. Only texts that this leaves apart
-from others of their part are compared with those too, so a large group of
-near copies costs one comparison per text, not one per pair.
+Each text is compared with one that comes first in most of the parts it shares,
+then each two groups that this gives through the pair that shares most.
+Parity bitmaps of 512 and 2048 bits bound the overlap from above; pairs that pass
+are decided by intersecting their sorted shingle arrays. Only texts that this
+leaves apart from others of their part are compared with those too, so a large
+group of near copies costs one comparison per text, not one per pair.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ LANES = 8
 _ROWS = 200_000
 _MAX_LEVEL = 40
 _SKETCH = [f"s{i}" for i in range(LANES)]
+_WIDE = [f"s{i}" for i in range(4 * LANES)]
 
 
 @dataclass(frozen=True)
@@ -77,12 +79,24 @@ def set_id(own: np.ndarray) -> int:
     return int(value.view(np.int64)[0]) or 1
 
 
-def parity(own: np.ndarray) -> np.ndarray:
-    """512 bits; each shingle flips one, so differing bits never exceed differing shingles."""
-    bits = np.bincount((own >> np.uint64(7)).astype(np.int64) & 511, minlength=512) & 1
+def parity(own: np.ndarray, lanes: int = LANES) -> np.ndarray:
+    """A bitmap of 64 bits a lane; each shingle flips one bit, so differing bits never
+    exceed differing shingles."""
+    bits = np.bincount((own >> np.uint64(7)).astype(np.int64) & (64 * lanes - 1), minlength=64 * lanes) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def packed(own: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash, which still tell the shingles of two texts apart."""
+    return np.ascontiguousarray((own >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+
+
+def unpacked(data: memoryview) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view(np.uint64)[:, 0]
+
+
 def part_keys(own: np.ndarray, like: Similarity, bands: np.ndarray) -> np.ndarray:
     """Keys of which linked, unequal sets have at least one in common."""
     n = len(own)
@@ -201,59 +215,64 @@ def _shared_parts(keys: DataFrame) -> DataFrame:
             .mapInArrow(run, "key long, first long, node long"))
 
 
-def _may_link(like: Similarity):
+def _may_link(like: Similarity, lanes: list[str] = _SKETCH):
     """Size and bitmap bound on rows with columns of ``a_`` and ``b_`` texts."""
-    bits = sum((F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in _SKETCH),
+    bits = sum((F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in lanes),
                F.lit(0))
     return bits * (100 + like.percent) <= (F.col("a_n") + F.col("b_n")) * (100 - like.percent)
 
 
-def _named(texts: DataFrame, side: str) -> DataFrame:
+def _named(texts: DataFrame, side: str, lanes: list[str] = _SKETCH) -> DataFrame:
     return texts.select(F.col("node").alias(side),
-                        *(F.col(c).alias(f"{side}_{c}") for c in ("n", *_SKETCH)))
+                        *(F.col(c).alias(f"{side}_{c}") for c in ("n", *lanes)))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose shingle sets reach the threshold."""
-    close = (pairs.join(_named(texts, "a"), "a").join(_named(texts, "b"), "b")
-             .where(_may_link(like)).select("a", "b"))
-    folder = new_run_dir(pairs.sparkSession, "close-pairs")
-    close = write_parquet(close, folder)
-    wanted = close.select(F.col("a").alias("node")).union(close.select("b")).distinct()
-    ids = texts.join(wanted, "node", "left_semi").select("doc_id").distinct()
-
-    def sets(batches):
+def _arrays(docs: DataFrame, texts: DataFrame, nodes: DataFrame, like: Similarity) -> DataFrame:
+    """``node, hashes``: the sorted shingle set of every text in ``nodes``, possibly repeated."""
+    ids = texts.join(nodes, "node", "left_semi").select("doc_id").distinct()
+    plain = docs.select("doc_id", "text")
+
+    def run(batches):
         for batch in batches:
-            node, hashes = [], []
+            found = []
             for _, own in text_sets(batch.column("text"), like.words):
-                node.append(set_id(own))
-                hashes.append(own.tobytes())
-                if len(node) == 500:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(node, pa.int64()), pa.array(hashes, pa.binary())], ["node", "hashes"])
-                    node, hashes = [], []
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(node, pa.int64()), pa.array(hashes, pa.binary())], ["node", "hashes"])
-
-    plain = docs.select("doc_id", "text")
-    found = (plain.join(ids.hint("shuffle_hash"), plain["doc_id"].eqNullSafe(ids["doc_id"]),
-                        "left_semi")
-             .select("text").mapInArrow(sets, "node long, hashes binary")
-             .dropDuplicates(["node"]))
+                found.append((set_id(own), len(own), packed(own), parity(own, len(_WIDE))))
+                if len(found) == 500:
+                    yield rows(found)
+                    found = []
+            if found:
+                yield rows(found)
+
+    def rows(found):
+        node, n, hashes, bits = zip(*found, strict=True)
+        lanes = np.stack(bits)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(node, pa.int64()), pa.array(n, pa.int64()), pa.array(hashes, pa.binary()),
+             *(pa.array(lanes[:, i]) for i in range(len(_WIDE)))], ["node", "n", "hashes", *_WIDE])
+
+    return (plain.join(ids.hint("shuffle_hash"), plain["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+            .select("text").mapInArrow(run, "node long, n long, hashes binary, "
+                                       + ", ".join(f"{c} long" for c in _WIDE)))
+
+
+def _linked(pairs: DataFrame, arrays: DataFrame, like: Similarity) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose shingle sets reach the threshold."""
+    close = (pairs.join(_named(arrays, "a", _WIDE), "a").join(_named(arrays, "b", _WIDE), "b")
+             .where(_may_link(like, _WIDE)).select("a", "b"))
 
     def decide(batches):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                x, y = (unpacked(memoryview(v.as_buffer())) for v in (x, y))
                 both = np.concatenate([x, y])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= like.percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (close.join(found.select(F.col("node").alias("b"), F.col("hashes").alias("y")), "b")
-            .join(found.select(F.col("node").alias("a"), F.col("hashes").alias("x")), "a")
+    return (close.join(arrays.select(F.col("node").alias("b"), F.col("hashes").alias("y")), "b")
+            .join(arrays.select(F.col("node").alias("a"), F.col("hashes").alias("x")), "a")
             .select("a", "b", "x", "y").mapInArrow(decide, "a long, b long"))
 
 
@@ -274,12 +293,19 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFram
             F.min("doc_id").alias("doc_id"),
             *(F.first(c).alias(c) for c in ("n", *_SKETCH))), f"{folder}/texts")
     parts = write_parquet(_shared_parts(_keys(docs, like)), f"{folder}/parts")
-    stars = parts.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = write_parquet(_linked(stars, texts, docs, like), f"{folder}/links")
+    nodes = parts.select(F.explode(F.array("first", "node")).alias("node")).distinct()
+    arrays = write_parquet(_arrays(docs, texts, nodes, like), f"{folder}/arrays")
+    shared = write_parquet(parts.groupBy("first", "node").count(), f"{folder}/shared")
+    nearest = (shared.groupBy("node").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
+               .select(F.col("first").alias("a"), F.col("node").alias("b")))
+    links = write_parquet(_linked(nearest, arrays, like), f"{folder}/links")
     roots = write_parquet(components(links), f"{folder}/roots")
-    more = _across_roots(parts, roots, texts, like, f"{folder}/apart")
+    bridges = _linked(_bridges(shared, roots), arrays, like)
+    links = links.union(write_parquet(bridges, f"{folder}/bridges"))
+    roots = write_parquet(components(links), f"{folder}/joined-roots")
+    more = _across_roots(parts, shared, roots, texts, like, f"{folder}/apart")
     if more is not None:
-        links = links.union(_linked(more, texts, docs, like))
+        links = links.union(_linked(more, arrays, like))
         roots = write_parquet(components(links), f"{folder}/all-roots")
     group = (texts.join(roots, "node", "left")
              .select("node", "doc_id", F.coalesce("root", "node").alias("root")))
@@ -291,28 +317,43 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFram
             .select("doc_id", F.col("n").alias("n_shingles"), "component_id").union(alone))
 
 
-def _across_roots(parts: DataFrame, roots: DataFrame, texts: DataFrame, like: Similarity,
-                  path: str) -> DataFrame | None:
+def _root(roots: DataFrame, side: str) -> DataFrame:
+    return roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
+
+
+def _apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts that aren't in the group of the first text of a part they share."""
+    return (shared.join(_root(roots, "first"), "first", "left").join(_root(roots, "node"), "node", "left")
+            .withColumns({f"{c}_root": F.coalesce(f"{c}_root", c) for c in ("first", "node")})
+            .where("first_root <> node_root"))
+
+
+def _bridges(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """For every two groups that share parts, the pair that shares most."""
+    best = F.max_by(F.struct("first", "node"), F.struct("count", "first", "node")).alias("best")
+    return (_apart(shared, roots)
+            .groupBy(F.least("first_root", "node_root").alias("low"),
+                     F.greatest("first_root", "node_root").alias("high")).agg(best)
+            .select(F.col("best.first").alias("a"), F.col("best.node").alias("b")))
+
+
+def _across_roots(parts: DataFrame, shared: DataFrame, roots: DataFrame, texts: DataFrame,
+                  like: Similarity, path: str) -> DataFrame | None:
     """Pairs that share a part, lie in different groups so far and pass the bounds.
 
     Only texts that are not in the group of their part's first text are paired,
     each with the others of the part. None if there are no such texts.
     """
-    def root(side):
-        return roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
-
-    stars = parts.select("first", "node").distinct()
-    apart = (stars.join(root("first"), "first", "left").join(root("node"), "node", "left")
-             .where("coalesce(first_root, first) <> coalesce(node_root, node)")
-             .select("first", "node"))
-    apart = write_parquet(apart, path)
+    apart = write_parquet(_apart(shared, roots).select("first", "node"), path)
     if apart.isEmpty():
         return None
     left = parts.join(apart, ["first", "node"]).select("key", F.col("node").alias("a"))
-    right = (parts.join(left.select("key").distinct(), "key", "left_semi")
-             .select("key", F.col("node").alias("b")))
-    left = left.join(_named(texts, "a"), "a").join(root("a"), "a", "left")
-    right = right.join(_named(texts, "b"), "b").join(root("b"), "b", "left")
+    keys = left.select("key").distinct()
+    mates = parts.join(keys, "key", "left_semi")
+    right = mates.select("key", F.col("node").alias("b")).union(
+        mates.select("key", F.col("first").alias("b")).distinct())
+    left = left.join(_named(texts, "a"), "a").join(_root(roots, "a"), "a", "left")
+    right = right.join(_named(texts, "b"), "b").join(_root(roots, "b"), "b", "left")
     here = ((left["key"] == right["key"]) & (F.col("a") != F.col("b")) & _may_link(like)
             & (F.coalesce("a_root", "a") != F.coalesce("b_root", "b")))
     return left.join(right, here).select(F.least("a", "b").alias("a"),
