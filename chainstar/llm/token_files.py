@@ -34,12 +34,19 @@ FILE_IDS = 1 << 22
 
 
 @lru_cache(maxsize=2)
-def library_encoder(content: str) -> UnitEncoder:
-    """Encoder that has the tokenizers library encode each distinct unit of the texts."""
+def library_encoder(content: str):
+    """Encoder that has the tokenizers library encode each distinct unit, and a function
+    that has it encode all new units of some texts at once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content)
     special = {t["content"]: t["id"] for t in json.loads(content).get("added_tokens", [])}
-    return UnitEncoder(lambda part: tokenizer.encode(part, add_special_tokens=False).ids, special)
+    encoder = UnitEncoder(lambda part: tokenizer.encode(part, add_special_tokens=False).ids, special)
+
+    def learn(texts: list[str]) -> None:
+        encoder.learn(texts, lambda parts: [
+            e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+
+    return encoder, learn
 
 
 def pack(names: list[int | None], ids: list[np.ndarray], place: tuple[int, int]) -> bytes:
@@ -93,23 +100,30 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int = 0)
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_file(tokenizer))
 
+    def documents(batches, learn):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                learn(texts)
+                yield from zip(part.column("doc_id").to_pylist(), texts, strict=True)
+
     def run(batches):
-        encoder, part = library_encoder(shared.value), TaskContext.get().partitionId()
+        (encoder, learn), part = library_encoder(shared.value), TaskContext.get().partitionId()
         names, ids, held, number = [], [], 0, 0
 
         def flush():
             content = pack(names, ids, (part, number))[:-len(LAST)]
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["value"])
 
-        for batch in batches:
-            for name, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                own = np.append(encoder.ids(text.as_py() or ""), np.uint32(end))
-                if names and held + len(own) > FILE_IDS:
-                    yield flush()
-                    names, ids, held, number = [], [], 0, number + 1
-                names.append(name.as_py())
-                ids.append(own)
-                held += len(own)
+        for name, text in documents(batches, learn):
+            own = np.append(encoder.ids(text), np.uint32(end))
+            if names and held + len(own) > FILE_IDS:
+                yield flush()
+                names, ids, held, number = [], [], 0, number + 1
+            names.append(name)
+            ids.append(own)
+            held += len(own)
         if names:
             yield flush()
 

@@ -32,7 +32,10 @@ class _Known(dict):
     def __missing__(self, unit: str) -> int:
         if not unit or unit[0].isspace() or unit[-1].isspace():
             raise _SpaceInside
-        self.flat.extend(self._encode(" " + unit))
+        return self.add(unit, self._encode(" " + unit))
+
+    def add(self, unit: str, ids: Sequence[int]) -> int:
+        self.flat.extend(ids)
         self.starts.append(len(self.flat))
         self[unit] = number = len(self.starts) - 2
         return number
@@ -51,6 +54,17 @@ class UnitEncoder:
         self._parts = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self._known = _Known(encode)
 
+    def learn(self, texts: list[str], encode_all: Callable[[list[str]], list[Sequence[int]]]) -> None:
+        """Encode all new units of some texts in one call."""
+        new = set()
+        for text in texts:
+            new.update(text.split(" ")[1:])
+        known = self._known
+        new = [u for u in new.difference(known) if u and not (u[0].isspace() or u[-1].isspace())
+               and not any(s in u for s in self._special)]
+        for unit, ids in zip(new, encode_all([" " + u for u in new]), strict=True):
+            known.add(unit, ids)
+
     def ids(self, text: str) -> np.ndarray:
         """Ids of one text as unsigned 32-bit integers."""
         if not any(s in text for s in self._special):
