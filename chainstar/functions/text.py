@@ -7,8 +7,8 @@ trimming the cleaning rules ask for: tabs and other white space stay.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD = r"[\p{L}\p{Nd}]"
-_RUNS = rf"{_WORD}+|[^\p{{L}}\p{{Nd}}]+"
+_WORD = r"[\p{L}\p{M}\p{Nd}]"
+_RUNS = rf"{_WORD}+|[^\p{{L}}\p{{M}}\p{{Nd}}]+"
 
 
 def _col(c) -> Column:
@@ -29,7 +29,8 @@ def upper_trimmed(c) -> Column:
 
 def title_case(c) -> Column:
     """Upper-case the first character of every run of letters or digits and
-    lower-case the rest of the run; any other character separates runs.
+    lower-case the rest of the run; any other character separates runs. Combining
+    marks belong to their letter, so a second pass changes nothing.
 
     ``F.initcap`` only starts a word after a space, which would leave
     'Winston-salem'; splitting into runs gives 'Winston-Salem', "Xi'An" and

@@ -121,7 +121,8 @@ def drop_orphan_inventory(spark: SparkSession, root: str) -> DataFrame:
     return integrity.drop_orphans(dedup_inventory_status(spark, root),
                                   dedup_products(spark, root), "product_id",
                                   parent_keys_unique=True,
-                                  stats_from=read_raw(spark, root, "products"))
+                                  stats_from=read_raw(spark, root, "products"),
+                                  spread_by=("ingest_seq",))
 
 
 def clean_products_df(spark: SparkSession, root: str) -> DataFrame:

@@ -47,6 +47,10 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str
     keys = keys.filter(F.col("_parent_key").isNotNull())
     if not parent_keys_unique:
         keys = keys.dropDuplicates(["_parent_key"])
+    # A deduplicated parent is already partitioned by the key. Spark splits the rows
+    # of a hot key only if it shuffles both sides for the join itself, so the parent
+    # (the small side) is dealt out evenly first.
+    keys = keys.repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keys = keys.withColumn("_parent_hit", F.lit(True))
     stats_source = parent if stats_from is None else stats_from
     stats = stats_source.agg(F.struct(

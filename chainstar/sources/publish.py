@@ -26,6 +26,9 @@ def register_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> DataF
     return out
 
 
+COMMIT_SCHEMA = "version string, committed_at long, row_count long"
+
+
 def _commits(table_root: str) -> str:
     return f"{table_root}/_commits"
 
@@ -35,7 +38,7 @@ def current_version(spark: SparkSession, table_root: str) -> str | None:
     log = _commits(table_root)
     if not path_exists(spark, log):
         return None
-    last = spark.read.parquet(log).orderBy(F.col("committed_at").desc(),
+    last = spark.read.schema(COMMIT_SCHEMA).parquet(log).orderBy(F.col("committed_at").desc(),
                                            F.col("version").desc()).first()
     return None if last is None else f"{table_root}/versions/{last['version']}"
 
@@ -65,7 +68,7 @@ def publish(df: DataFrame, table_root: str,
     passed = bool(check(written))
     if passed:
         entry = spark.createDataFrame([(version, time.time_ns(), rows)],
-                                      "version string, committed_at long, row_count long")
+                                      COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(_commits(table_root))
     else:
         remove_own_dir(spark, path)

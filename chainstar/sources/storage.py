@@ -43,6 +43,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path matches a glob pattern."""
+    fs, hpath = _fs(spark, pattern)
+    return bool(fs.globStatus(hpath))
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (never an input or a setting)."""
     fs, hpath = _fs(spark, path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainstar.operators.dedup import keep_first
-from chainstar.sources.storage import path_exists, remove_own_dir
+from chainstar.sources.storage import any_match, remove_own_dir
 
 BATCH = "batch_id"
 
@@ -31,7 +31,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    if not path_exists(spark, path):
+    # A first batch without rows, or one that failed, leaves a folder without batches.
+    if not any_match(spark, f"{path}/{BATCH}=*"):
         return None
     reader = spark.read
     if schema is not None:
