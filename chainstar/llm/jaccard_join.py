@@ -30,11 +30,13 @@ from chainstar.llm.graph import components
 from chainstar.llm.texts import mix, pieces, shingles, words
 from chainstar.sources.storage import new_run_dir, write_parquet
 
-LANES = 8
+LANES = 32
 _ROWS = 200_000
 _MAX_LEVEL = 40
-_SKETCH = [f"s{i}" for i in range(LANES)]
-_WIDE = [f"s{i}" for i in range(4 * LANES)]
+_BITMAP = [f"s{i}" for i in range(LANES)]
+_FOLDED = [f"f{i}" for i in range(LANES // 4)]
+# Keys of 48 bits take less room in a shuffle; two that meet by chance are told apart later.
+_KEY_BITS = np.uint64(2**64 - 2**16)
 
 
 @dataclass(frozen=True)
@@ -82,19 +84,27 @@ def set_id(own: np.ndarray) -> int:
 def parity(own: np.ndarray, lanes: int = LANES) -> np.ndarray:
     """A bitmap of 64 bits a lane; each shingle flips one bit, so differing bits never
     exceed differing shingles."""
-    bits = np.bincount((own >> np.uint64(7)).astype(np.int64) & (64 * lanes - 1), minlength=64 * lanes) & 1
+    bits = np.bincount((own >> np.uint64(24)).astype(np.int64) & (64 * lanes - 1), minlength=64 * lanes) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def packed(own: np.ndarray) -> bytes:
-    """The upper 40 bits of each hash, which still tell the shingles of two texts apart."""
-    return np.ascontiguousarray((own >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+    """The upper 40 bits of each hash, which still tell the shingles of two texts apart.
+
+    The hashes are sorted, so their first 8 bits are kept as one bit a hash: the
+    bits set in a map of the places ``first bits + position``.
+    """
+    values = own >> np.uint64(24)
+    places = np.zeros(len(own) + 256, bool)
+    places[(values >> np.uint64(32)).astype(np.int64) + np.arange(len(own))] = True
+    return values.astype("<u4").tobytes() + np.packbits(places).tobytes()
 
 
 def unpacked(data: memoryview) -> np.ndarray:
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return out.view(np.uint64)[:, 0]
+    n = (8 * len(data) - 256) // 33
+    places = np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8, offset=4 * n)))
+    values = np.frombuffer(data, "<u4", n).astype(np.uint64)
+    return (((places - np.arange(n)).astype(np.uint64) << np.uint64(32)) | values) << np.uint64(24)
 
 
 def part_keys(own: np.ndarray, like: Similarity, bands: np.ndarray) -> np.ndarray:
@@ -148,41 +158,66 @@ def _tile_keys(own, tile, apart, most_apart, top):
 
 
 def _sets(docs: DataFrame, like: Similarity) -> DataFrame:
-    """``doc_id, n, node`` and the bitmap of every text."""
+    """``doc_id, row, n, node`` and packed shingles of every text.
+
+    ``row`` numbers the rows. Of equal sets met by one task only the first keeps
+    its ``hashes``; they are NULL in the others.
+    """
     def run(batches):
+        seen = set()
         for batch in batches:
-            n, node, bits = [], [], []
+            first, held, found = 0, 0, []
             for _, own in text_sets(batch.column("text"), like.words):
-                n.append(len(own))
-                node.append(set_id(own))
-                bits.append(parity(own))
+                node = set_id(own)
+                new = bool(node) and node not in seen
+                seen.add(node)
+                found.append((len(own), node, packed(own) if new else None))
+                held += len(own) if new else 0
+                if len(found) == 500 or held >= _ROWS:
+                    yield rows(batch.slice(first, len(found)), found)
+                    first, held, found = first + len(found), 0, []
+            if found:
+                yield rows(batch.slice(first, len(found)), found)
+
+    def rows(batch, found):
+        n, node, hashes = zip(*found, strict=True)
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("row"), pa.array(n, pa.int64()),
+             pa.array(node, pa.int64()), pa.array(hashes, pa.binary())],
+            ["doc_id", "row", "n", "node", "hashes"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        run, f"doc_id {kind}, row long, n long, node long, hashes binary")
+
+
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """``row, node, n`` and the bitmap of all stored shingle sets."""
+    def run(batches):
+        for batch in batches:
+            bits = [parity(unpacked(memoryview(own.as_buffer()))) for own in batch.column("hashes")]
             lanes = np.array(bits, np.int64).reshape(-1, LANES)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(node, pa.int64()),
-                 *(pa.array(lanes[:, i]) for i in range(LANES))], ["doc_id", "n", "node", *_SKETCH])
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n long, node long, " + ", ".join(f"{c} long" for c in _SKETCH))
+                [*(batch.column(c) for c in ("row", "node", "n")),
+                 *(pa.array(lanes[:, i]) for i in range(LANES))], ["row", "node", "n", *_BITMAP])
+    return (sets.where("hashes is not null").select("row", "node", "n", "hashes")
+            .mapInArrow(run, "row long, node long, n long, " + ", ".join(f"{c} long" for c in _BITMAP)))
 
 
-def _keys(docs: DataFrame, like: Similarity) -> DataFrame:
-    """``key, node`` rows; equal sets met again by the same task give no more rows."""
+def _keys(sets: DataFrame, like: Similarity) -> DataFrame:
+    """``key, node`` rows of all stored shingle sets."""
     def run(batches):
-        bands, seen, keys, nodes, held = like.bands(), set(), [], [], 0
+        bands, keys, nodes, held = like.bands(), [], [], 0
 
         def flush():
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)),
+                [pa.array((np.concatenate(keys) & _KEY_BITS).view(np.int64)),
                  pa.array(np.repeat(np.array(nodes, np.int64), [len(k) for k in keys]))],
                 ["key", "node"])
 
         for batch in batches:
-            for _, own in text_sets(batch.column("text"), like.words):
-                node = set_id(own)
-                if not node or node in seen:
-                    continue
-                seen.add(node)
-                keys.append(part_keys(own, like, bands))
+            for node, own in zip(batch.column("node").to_pylist(), batch.column("hashes"), strict=True):
+                keys.append(part_keys(unpacked(memoryview(own.as_buffer())), like, bands))
                 nodes.append(node)
                 held += len(keys[-1])
                 if held >= _ROWS:
@@ -190,7 +225,7 @@ def _keys(docs: DataFrame, like: Similarity) -> DataFrame:
                     keys, nodes, held = [], [], 0
         if keys:
             yield flush()
-    return docs.select("text").mapInArrow(run, "key long, node long")
+    return sets.where("hashes is not null").select("node", "hashes").mapInArrow(run, "key long, node long")
 
 
 def _shared_parts(keys: DataFrame) -> DataFrame:
@@ -215,51 +250,44 @@ def _shared_parts(keys: DataFrame) -> DataFrame:
             .mapInArrow(run, "key long, first long, node long"))
 
 
-def _may_link(like: Similarity, lanes: list[str] = _SKETCH):
+def _may_link(like: Similarity, lanes: list[str]):
     """Size and bitmap bound on rows with columns of ``a_`` and ``b_`` texts."""
-    bits = sum((F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in lanes),
-               F.lit(0))
-    return bits * (100 + like.percent) <= (F.col("a_n") + F.col("b_n")) * (100 - like.percent)
+    return (_differing_bits(lanes) * (100 + like.percent)
+            <= (F.col("a_n") + F.col("b_n")) * (100 - like.percent))
 
 
-def _named(texts: DataFrame, side: str, lanes: list[str] = _SKETCH) -> DataFrame:
-    return texts.select(F.col("node").alias(side),
-                        *(F.col(c).alias(f"{side}_{c}") for c in ("n", *lanes)))
+def _differing_bits(lanes: list[str]):
+    return sum((F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in lanes), F.lit(0))
 
 
-def _arrays(docs: DataFrame, texts: DataFrame, nodes: DataFrame, like: Similarity) -> DataFrame:
-    """``node, hashes``: the sorted shingle set of every text in ``nodes``, possibly repeated."""
-    ids = texts.join(nodes, "node", "left_semi").select("doc_id").distinct()
-    plain = docs.select("doc_id", "text")
+def _named(texts: DataFrame, side: str, columns: list[str]) -> DataFrame:
+    return texts.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns))
 
-    def run(batches):
-        for batch in batches:
-            found = []
-            for _, own in text_sets(batch.column("text"), like.words):
-                found.append((set_id(own), len(own), packed(own), parity(own, len(_WIDE))))
-                if len(found) == 500:
-                    yield rows(found)
-                    found = []
-            if found:
-                yield rows(found)
 
-    def rows(found):
-        node, n, hashes, bits = zip(*found, strict=True)
-        lanes = np.stack(bits)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(node, pa.int64()), pa.array(n, pa.int64()), pa.array(hashes, pa.binary()),
-             *(pa.array(lanes[:, i]) for i in range(len(_WIDE)))], ["node", "n", "hashes", *_WIDE])
+def _folded(texts: DataFrame) -> DataFrame:
+    """``node, n`` and the bitmap folded to a quarter of its width, where the bound holds too."""
+    def fold(i):
+        out = F.col(_BITMAP[i])
+        for j in range(i + len(_FOLDED), LANES, len(_FOLDED)):
+            out = out.bitwiseXOR(F.col(_BITMAP[j]))
+        return out.alias(_FOLDED[i])
+    return texts.select("node", "n", *(fold(i) for i in range(len(_FOLDED))))
 
-    return (plain.join(ids.hint("shuffle_hash"), plain["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
-            .select("text").mapInArrow(run, "node long, n long, hashes binary, "
-                                       + ", ".join(f"{c} long" for c in _WIDE)))
 
+def _close(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
+    """Those of ``pairs(a, b)`` that pass the bounds, with their rows and differing bits."""
+    columns = ["row", "n", *_BITMAP]
+    return (pairs.join(_named(texts, "a", columns), "a").join(_named(texts, "b", columns), "b")
+            .where(_may_link(like, _BITMAP))
+            .select("a", "b", "a_row", "b_row", _differing_bits(_BITMAP).alias("bits")))
 
-def _linked(pairs: DataFrame, arrays: DataFrame, like: Similarity) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose shingle sets reach the threshold."""
-    close = (pairs.join(_named(arrays, "a", _WIDE), "a").join(_named(arrays, "b", _WIDE), "b")
-             .where(_may_link(like, _WIDE)).select("a", "b"))
 
+def _linked(close: DataFrame, sets: DataFrame, like: Similarity, path: str) -> DataFrame:
+    """``a, b`` of the stored pairs whose shingle sets reach the threshold.
+
+    Only the sets of these pairs move. Those of the ``a`` side are stored first,
+    so that Spark can split the join at a text that very many are compared with.
+    """
     def decide(batches):
         for batch in batches:
             keep = []
@@ -271,9 +299,13 @@ def _linked(pairs: DataFrame, arrays: DataFrame, like: Similarity) -> DataFrame:
                 keep.append(100 * common >= like.percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (close.join(arrays.select(F.col("node").alias("b"), F.col("hashes").alias("y")), "b")
-            .join(arrays.select(F.col("node").alias("a"), F.col("hashes").alias("x")), "a")
-            .select("a", "b", "x", "y").mapInArrow(decide, "a long, b long"))
+    stored = sets.where("hashes is not null")
+    heads = write_parquet(
+        stored.select(F.col("row").alias("a_row"), F.col("hashes").alias("x"))
+        .join(close.select("a_row").distinct(), "a_row", "left_semi"), f"{path}-heads")
+    others = close.join(stored.select(F.col("row").alias("b_row"), F.col("hashes").alias("y")), "b_row")
+    return write_parquet(others.join(heads, "a_row").select("a", "b", "x", "y")
+                         .mapInArrow(decide, "a long, b long"), path)
 
 
 def similar_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
@@ -291,22 +323,35 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFram
     texts = write_parquet(
         sets.where("node <> 0").groupBy("node").agg(
             F.min("doc_id").alias("doc_id"),
-            *(F.first(c).alias(c) for c in ("n", *_SKETCH))), f"{folder}/texts")
-    parts = write_parquet(_shared_parts(_keys(docs, like)), f"{folder}/parts")
-    nodes = parts.select(F.explode(F.array("first", "node")).alias("node")).distinct()
-    arrays = write_parquet(_arrays(docs, texts, nodes, like), f"{folder}/arrays")
+            F.min(F.when(F.col("hashes").isNotNull(), F.col("row"))).alias("row")), f"{folder}/texts")
+    parts = write_parquet(_shared_parts(_keys(sets, like)), f"{folder}/parts")
     shared = write_parquet(parts.groupBy("first", "node").count(), f"{folder}/shared")
+    nodes = shared.select(F.explode(F.array("first", "node")).alias("node")).distinct()
+    rows = texts.join(nodes, "node", "left_semi").select("row")
+    marks = write_parquet(_bitmaps(sets).join(rows, "row", "left_semi"),
+                          f"{folder}/marks")
+
+    def link(pairs, name):
+        close = write_parquet(_close(pairs, marks, like), f"{folder}/{name}-close")
+        return _linked(close, sets, like, f"{folder}/{name}")
+
     nearest = (shared.groupBy("node").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
                .select(F.col("first").alias("a"), F.col("node").alias("b")))
-    links = write_parquet(_linked(nearest, arrays, like), f"{folder}/links")
+    links = link(nearest, "nearest")
     roots = write_parquet(components(links), f"{folder}/roots")
-    bridges = _linked(_bridges(shared, roots), arrays, like)
-    links = links.union(write_parquet(bridges, f"{folder}/bridges"))
+    links = links.union(link(_bridges(shared, roots), "bridges"))
     roots = write_parquet(components(links), f"{folder}/joined-roots")
-    more = _across_roots(parts, shared, roots, texts, like, f"{folder}/apart")
+    more = _across_roots(parts, shared, roots, marks, like, f"{folder}/apart")
     if more is not None:
-        links = links.union(_linked(more, arrays, like))
-        roots = write_parquet(components(links), f"{folder}/all-roots")
+        close = write_parquet(_close(more, marks, like), f"{folder}/more-close")
+        best = write_parquet(_closest(close, roots), f"{folder}/closest-close")
+        links = links.union(_linked(best, sets, like, f"{folder}/closest"))
+        roots = write_parquet(components(links), f"{folder}/closest-roots")
+        rest = write_parquet(_still_apart(close.join(best, ["a", "b"], "left_anti"), roots)
+                             .select(close.columns), f"{folder}/rest-close")
+        if not rest.isEmpty():
+            links = links.union(_linked(rest, sets, like, f"{folder}/rest"))
+            roots = write_parquet(components(links), f"{folder}/all-roots")
     group = (texts.join(roots, "node", "left")
              .select("node", "doc_id", F.coalesce("root", "node").alias("root")))
     least = group.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -337,6 +382,21 @@ def _bridges(shared: DataFrame, roots: DataFrame) -> DataFrame:
             .select(F.col("best.first").alias("a"), F.col("best.node").alias("b")))
 
 
+def _still_apart(close: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of texts in different groups, with ``a_root`` and ``b_root``."""
+    return (close.join(_root(roots, "a"), "a", "left").join(_root(roots, "b"), "b", "left")
+            .withColumns({f"{c}_root": F.coalesce(f"{c}_root", c) for c in ("a", "b")})
+            .where("a_root <> b_root"))
+
+
+def _closest(close: DataFrame, roots: DataFrame) -> DataFrame:
+    """For every two groups, the pair whose bitmaps differ least."""
+    return (_still_apart(close, roots)
+            .groupBy(F.least("a_root", "b_root").alias("low"), F.greatest("a_root", "b_root").alias("high"))
+            .agg(F.min(F.struct("bits", "a", "b", "a_row", "b_row")).alias("best"))
+            .select(*(F.col(f"best.{c}") for c in close.columns)))
+
+
 def _across_roots(parts: DataFrame, shared: DataFrame, roots: DataFrame, texts: DataFrame,
                   like: Similarity, path: str) -> DataFrame | None:
     """Pairs that share a part, lie in different groups so far and pass the bounds.
@@ -352,9 +412,11 @@ def _across_roots(parts: DataFrame, shared: DataFrame, roots: DataFrame, texts:
     mates = parts.join(keys, "key", "left_semi")
     right = mates.select("key", F.col("node").alias("b")).union(
         mates.select("key", F.col("first").alias("b")).distinct())
-    left = left.join(_named(texts, "a"), "a").join(_root(roots, "a"), "a", "left")
-    right = right.join(_named(texts, "b"), "b").join(_root(roots, "b"), "b", "left")
-    here = ((left["key"] == right["key"]) & (F.col("a") != F.col("b")) & _may_link(like)
+    columns = ["n", *_FOLDED]
+    texts = _folded(texts)
+    left = left.join(_named(texts, "a", columns), "a").join(_root(roots, "a"), "a", "left")
+    right = right.join(_named(texts, "b", columns), "b").join(_root(roots, "b"), "b", "left")
+    here = ((left["key"] == right["key"]) & (F.col("a") != F.col("b")) & _may_link(like, _FOLDED)
             & (F.coalesce("a_root", "a") != F.coalesce("b_root", "b")))
     return left.join(right, here).select(F.least("a", "b").alias("a"),
                                          F.greatest("a", "b").alias("b")).distinct()
