@@ -33,6 +33,7 @@ from chainstar.sources.storage import new_run_dir, write_parquet
 LANES = 32
 _ROWS = 200_000
 _MAX_LEVEL = 40
+_DRAWN = 4
 _BITMAP = [f"s{i}" for i in range(LANES)]
 _FOLDED = [f"f{i}" for i in range(LANES // 4)]
 # Keys of 48 bits take less room in a shuffle; two that meet by chance are told apart later.
@@ -341,17 +342,15 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFram
     roots = write_parquet(components(links), f"{folder}/roots")
     links = links.union(link(_bridges(shared, roots), "bridges"))
     roots = write_parquet(components(links), f"{folder}/joined-roots")
-    more = _across_roots(parts, shared, roots, marks, like, f"{folder}/apart")
-    if more is not None:
-        close = write_parquet(_close(more, marks, like), f"{folder}/more-close")
-        best = write_parquet(_closest(close, roots), f"{folder}/closest-close")
+    close = write_parquet(_close(_leaders(parts, shared, roots), marks, like), f"{folder}/leaders-close")
+    best = write_parquet(_closest(close, roots), f"{folder}/closest-close")
+    if not best.isEmpty():
         links = links.union(_linked(best, sets, like, f"{folder}/closest"))
         roots = write_parquet(components(links), f"{folder}/closest-roots")
-        rest = write_parquet(_still_apart(close.join(best, ["a", "b"], "left_anti"), roots)
-                             .select(close.columns), f"{folder}/rest-close")
-        if not rest.isEmpty():
-            links = links.union(_linked(rest, sets, like, f"{folder}/rest"))
-            roots = write_parquet(components(links), f"{folder}/all-roots")
+    more = _across_roots(parts, shared, roots, marks, like, f"{folder}/apart")
+    if more is not None:
+        links = links.union(link(more, "rest"))
+        roots = write_parquet(components(links), f"{folder}/all-roots")
     group = (texts.join(roots, "node", "left")
              .select("node", "doc_id", F.coalesce("root", "node").alias("root")))
     least = group.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -397,6 +396,21 @@ def _closest(close: DataFrame, roots: DataFrame) -> DataFrame:
             .select(*(F.col(f"best.{c}") for c in close.columns)))
 
 
+def _leaders(parts: DataFrame, shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of each text that is apart from others of a part with a few of these.
+
+    The few are drawn by hash, so among those of all its parts a text most likely
+    meets one that it links with, and few texts are left for the full comparison.
+    """
+    left = (parts.join(_apart(shared, roots).select("first", "node"), ["first", "node"])
+            .select("key", F.col("node").alias("a")))
+    drawn = [F.max_by("node", F.xxhash64("node", F.lit(i))) for i in range(_DRAWN)]
+    right = (parts.join(left.select("key").distinct(), "key", "left_semi").groupBy("key")
+             .agg(F.array_distinct(F.array(*drawn)).alias("b")).select("key", F.explode("b").alias("b")))
+    return (left.join(right, "key").where("a <> b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def _across_roots(parts: DataFrame, shared: DataFrame, roots: DataFrame, texts: DataFrame,
                   like: Similarity, path: str) -> DataFrame | None:
     """Pairs that share a part, lie in different groups so far and pass the bounds.
