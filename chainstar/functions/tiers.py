@@ -73,11 +73,12 @@ def risk_category(score="risk_score") -> Column:
             .otherwise(HIGH_RISK))
 
 
-def supplier_tier(rate="on_time_delivery_rate") -> Column:
+def supplier_tier(rate="on_time_delivery_rate", of=None) -> Column:
+    """Tier of a rate; with ``of``, of the share ``rate / of`` of two counts, compared exactly."""
     r = _col(rate)
-    gold, silver = TIER_BOUNDS
-    return (F.when(r >= _dec(gold), GOLD_VENDOR)
-            .when(r >= _dec(silver), SILVER_VENDOR)
+    gold, silver = (_dec(b) if of is None else _dec(b) * _col(of) for b in TIER_BOUNDS)
+    return (F.when(r >= gold, GOLD_VENDOR)
+            .when(r >= silver, SILVER_VENDOR)
             .otherwise(BRONZE_VENDOR))
 
 

@@ -14,7 +14,7 @@ from chainstar.jobs.cleaning import (
     clean_products_df,
     clean_suppliers_df,
 )
-from chainstar.jobs.star import star
+from chainstar.jobs.star import star, typed_purchase_orders
 from chainstar.operators import integrity
 from chainstar.operators.inventory import days_of_supply_spread as spread_plan
 from chainstar.operators.inventory import reorder_alerts as reorder_plan
@@ -138,6 +138,13 @@ def bronze_vendor_review(spark: SparkSession, root: str) -> DataFrame:
     return reports.bronze_vendor_review(star(spark, root))
 
 
+def supplier_delivery_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier and quarter: on-time rate against the declared one, and whether
+    the supplier's tier still matches its deliveries."""
+    return reports.supplier_delivery_drift(typed_purchase_orders(spark, root),
+                                           clean_suppliers_df(spark, root))
+
+
 def days_of_supply_spread(spark: SparkSession, root: str) -> DataFrame:
     """Per product: spread of days of supply over its snapshots."""
     return spread_plan(clean_inventory_df(spark, root))

@@ -22,13 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainstar.functions import measures as M
+from chainstar.functions.tiers import supplier_tier
 from chainstar.operators.dimensions import (
     DIM_DATE_COLUMNS,
     DIM_PRODUCT_COLUMNS,
     DIM_SUPPLIER_COLUMNS,
     calendar_attributes,
 )
-from chainstar.operators.fact import FACT_COLUMNS
+from chainstar.operators.fact import FACT_COLUMNS, flag_columns
 from chainstar.plans.star import Star
 
 DIMENSIONS = {
@@ -355,6 +356,30 @@ def supplier_lead_time_reliability(star: Star) -> DataFrame:
                     "declared_variance_days"))
 
 
+def supplier_delivery_drift(typed_orders: DataFrame, clean_suppliers: DataFrame) -> DataFrame:
+    """Per supplier and quarter: delivered on-time rate against the declared one.
+
+    Only orders with both delivery dates count, each once. ``tier_mismatch``
+    marks quarters whose deliveries would earn another tier than the declared
+    rate gives. Orders are counted per supplier before they meet the suppliers.
+    """
+    on_time = flag_columns()["binary_is_on_time"]
+    counts = typed_orders.where(on_time.isNotNull()).groupBy(
+        "supplier_id", F.year("order_date").alias("calendar_year"),
+        F.quarter("order_date").alias("calendar_quarter")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.sum(on_time).alias("on_time_orders"))
+    suppliers = clean_suppliers.select("supplier_id", F.col("on_time_delivery_rate").alias("declared_rate"),
+                                       supplier_tier().alias("declared_tier"))
+    rate = M.ratio(F.col("on_time_orders"), F.col("delivered_orders"))
+    delivered_tier = supplier_tier("on_time_orders", of="delivered_orders")
+    return counts.join(suppliers, "supplier_id").select(
+        "supplier_id", "calendar_year", "calendar_quarter", "delivered_orders", "on_time_orders",
+        rate.alias("on_time_rate"), "declared_rate",
+        (rate - F.col("declared_rate").cast("double")).alias("rate_change"),
+        "declared_tier", delivered_tier.alias("delivered_tier"),
+        (F.col("declared_tier") != delivered_tier).alias("tier_mismatch"))
+
+
 def combine(*frames: DataFrame) -> DataFrame:
     """Append extracts by column name; columns missing from one extract are NULL."""
     out = frames[0]

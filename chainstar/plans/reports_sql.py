@@ -247,7 +247,27 @@ SUPPLIER_LEAD_TIME_RELIABILITY_SQL = with_steps("""
     GROUP BY s.supplier_sk, s.supplier_id, s.lead_time_variance_days
     HAVING count(f.actual_transit_duration_days) > 0""")
 
-COMBINE_EXTRACTS_SQL = with_steps("""
+SUPPLIER_DELIVERY_DRIFT_SQL = with_steps("""
+    , arrivals AS (
+        SELECT supplier_id, year(order_date) AS y, quarter(order_date) AS q,
+               count(*) AS n, count(*) FILTER (actual_delivery_date <= promised_delivery_date) AS punctual
+        FROM typed_purchase_orders
+        WHERE actual_delivery_date IS NOT NULL AND promised_delivery_date IS NOT NULL
+        GROUP BY ALL),
+    rated AS (
+        SELECT a.*, s.on_time_delivery_rate AS declared, d.supplier_tier AS tier,
+               CASE WHEN 100 * punctual >= 96 * n THEN 'Elite Gold Vendor'
+                    WHEN 100 * punctual >= 88 * n THEN 'Standard Silver Vendor'
+                    ELSE 'Restricted Bronze Vendor' END AS earned
+        FROM arrivals a JOIN clean_suppliers s USING (supplier_id)
+             JOIN dim_suppliers d USING (supplier_id))
+    SELECT supplier_id, CAST(y AS INTEGER) AS calendar_year, CAST(q AS INTEGER) AS calendar_quarter,
+           n AS delivered_orders, punctual AS on_time_orders, punctual / n AS on_time_rate,
+           declared AS declared_rate, punctual / n - CAST(declared AS DOUBLE) AS rate_change,
+           tier AS declared_tier, earned AS delivered_tier, tier <> earned AS tier_mismatch
+    FROM rated""")
+
+COMBINE_EXTRACTS_SQL =with_steps("""
     SELECT order_id, date_sk, quantity_ordered, CAST(NULL AS DECIMAL(18,4)) AS shipping_cost
     FROM fact_supply_chain WHERE year(date_sk) = 2023
     UNION ALL
