@@ -15,22 +15,25 @@ def orphan_audit(spark: SparkSession, fact: DataFrame, dim_products: DataFrame,
     """One row counting fact rows whose product, supplier or date key has no
     dimension row (NULL keys included). All zeros means a clean star.
 
-    One pass over the fact: rows are first counted per (product, supplier,
-    date) key combination (partially, inside each task), and only those
-    counts meet the three dimensions' key sets in left joins.
+    One pass over the fact counts its rows per single key, partially inside each
+    task, so what is shuffled grows with the dimensions and not with the fact.
     """
-    keys = ("product_sk", "supplier_sk", "date_sk")
-    counts = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    for key, dim in zip(keys, (dim_products, dim_suppliers, dim_date)):
-        known = dim.select(F.col(key).alias(f"_known_{key}")).distinct()
-        if key == "date_sk":
-            # One row per calendar day: bounded by the span of dates.
-            known = F.broadcast(known)
-        counts = counts.join(known, counts[key] == known[f"_known_{key}"], "left")
+    dims = {"product_sk": dim_products, "supplier_sk": dim_suppliers, "date_sk": dim_date}
+
+    def entry(key: str):
+        return F.struct(F.lit(key).alias("kind"), F.col(key).cast("string").alias("key"))
+
+    counts = (fact.select(F.inline(F.array(*(entry(key) for key in dims))))
+              .groupBy("kind", "key").agg(F.count(F.lit(1)).alias("n")))
+    known = None
+    for key, dim in dims.items():
+        keys = dim.select(entry(key).alias("e")).select("e.*").distinct()
+        known = keys if known is None else known.unionByName(keys)
+    counts = counts.join(known.withColumn("known", F.lit(True)), ["kind", "key"], "left")
 
     def missing(key: str):
-        return F.coalesce(F.sum(F.when(F.col(f"_known_{key}").isNull(), F.col("_rows"))),
-                          F.lit(0)).cast("bigint")
+        lost = F.col("known").isNull() & (F.col("kind") == key)
+        return F.coalesce(F.sum(F.when(lost, F.col("n"))), F.lit(0)).cast("bigint")
 
     return counts.agg(missing("product_sk").alias("orphan_product_keys"),
                       missing("supplier_sk").alias("orphan_supplier_keys"),

@@ -235,3 +235,23 @@ def test_slicer_may_be_a_predicate(warehouse):
                                          "unit_price": F.col("unit_price") > 100}).first()
     assert by_list.total_quantity_ordered == 29
     assert by_range.total_quantity_ordered == 25
+
+
+def test_delivery_drift_compares_rates_exactly(spark):
+    day, late = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    orders = ([("S1", day, day, day)] * 24 + [("S1", day, day, late)]  # 24 of 25: 0.96
+              + [("S1", dt.date(2024, 7, 1), day, late), ("S1", day, day, None)]
+              + [("S2", day, day, day), (None, day, day, day), ("unknown", day, day, day)])
+    orders = spark.createDataFrame(
+        orders, "supplier_id string, order_date date, promised_delivery_date date, actual_delivery_date date"
+    ).selectExpr("*", "0 AS quantity_damaged", "'' AS customs_clearance_status")
+    suppliers = spark.createDataFrame(
+        [("S1", Decimal("0.9600")), ("S2", Decimal("0.8800"))],
+        "supplier_id string, on_time_delivery_rate decimal(18,4)")
+    rows = reports.supplier_delivery_drift(orders, suppliers).orderBy("supplier_id", "calendar_quarter").collect()
+    assert [(r.supplier_id, r.calendar_quarter, r.delivered_orders, r.on_time_orders, r.delivered_tier,
+             r.tier_mismatch) for r in rows] == [
+        ("S1", 2, 25, 24, "Elite Gold Vendor", False),
+        ("S1", 3, 1, 0, "Restricted Bronze Vendor", True),
+        ("S2", 2, 1, 1, "Elite Gold Vendor", True)]
+    assert rows[2].rate_change == pytest.approx(0.12)
