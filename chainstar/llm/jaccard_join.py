@@ -10,6 +10,7 @@ share does not bring them together, as a single frequent shingle would.
 
 Each text is compared with one that comes first in most of the parts it shares,
 then each two groups that this gives through the pair that shares most.
+Texts still apart from others of a part then meet a few of these, drawn by hash.
 Parity bitmaps of 512 and 2048 bits bound the overlap from above; pairs that pass
 are decided by intersecting their sorted shingle arrays. Only texts that this
 leaves apart from others of their part are compared with those too, so a large
