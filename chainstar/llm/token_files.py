@@ -80,6 +80,7 @@ class TokenFile:
         names = np.frombuffer(self._content[24 + count - 1:self._ends[0]], "<i8")
         self.names = [n if k else None for n, k in zip(names.tolist(), known, strict=True)]
         self.starts = np.cumsum(self._sizes // 4) - self._sizes // 4
+        self.size = int(self._sizes.sum()) // 4
 
     def ids(self, i: int) -> np.ndarray:
         """Token ids of document number ``i`` of the file; fails if they are damaged."""
@@ -157,10 +158,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      *(pa.array(c, pa.int64()) for c in zip(*rows, strict=True))],
                     ["part", "number", "doc_id", "start", "n_tokens", "ids_crc32"])
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    rows = files.select("content").mapInArrow(
+    def measure(batches):
+        for batch in batches:
+            found = [TokenFile(content.as_buffer()) for content in batch.column("content")]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64()) for c in zip(*((*f.place, f.size) for f in found), strict=True)],
+                ["part", "number", "size"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+    rows = files.mapInArrow(
         run, "part long, number long, doc_id long, start long, n_tokens long, ids_crc32 long")
-    sizes = rows.groupBy("part", "number").agg(F.sum("n_tokens").alias("size"))
+    sizes = files.mapInArrow(measure, "part long, number long, size long")
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", "number", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
     return rows.join(offsets, ["part", "number"]).select(

@@ -45,25 +45,31 @@ class UnitEncoder:
     """Ids of texts, from a function that encodes one string.
 
     ``special`` maps strings that stand for one id wherever they occur. What is
-    remembered is forgotten when it exceeds ``limit`` units.
+    remembered is forgotten when it exceeds ``limit`` units, those that ``learn``
+    added last not counted.
     """
 
     def __init__(self, encode: Callable[[str], Sequence[int]], special: dict[str, int],
-                 limit: int = 500_000):
+                 limit: int = 1_000_000):
         self._encode, self._special, self._limit = encode, special, limit
         self._parts = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self._known = _Known(encode)
+        self._known, self._ahead = _Known(encode), 0
 
     def learn(self, texts: list[str], encode_all: Callable[[list[str]], list[Sequence[int]]]) -> None:
         """Encode all new units of some texts in one call."""
+        if len(self._known) > self._limit:
+            self._known = _Known(self._encode)
         new = set()
         for text in texts:
             new.update(text.split(" ")[1:])
         known = self._known
-        new = [u for u in new.difference(known) if u and not (u[0].isspace() or u[-1].isspace())
-               and not any(s in u for s in self._special)]
+        new = [u for u in new.difference(known) if u and not (u[0].isspace() or u[-1].isspace())]
+        if self._parts:
+            found = self._parts.search
+            new = [u for u in new if not found(u)]
         for unit, ids in zip(new, encode_all([" " + u for u in new]), strict=True):
             known.add(unit, ids)
+        self._ahead = len(new)
 
     def ids(self, text: str) -> np.ndarray:
         """Ids of one text as unsigned 32-bit integers."""
@@ -76,8 +82,8 @@ class UnitEncoder:
     def _plain(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, np.uint32)
-        if len(self._known) > self._limit:
-            self._known = _Known(self._encode)
+        if len(self._known) - self._ahead > self._limit:
+            self._known, self._ahead = _Known(self._encode), 0
         known = self._known
         first, *rest = text.split(" ")
         try:
