@@ -14,7 +14,7 @@ from chainstar.jobs.cleaning import (
     clean_products_df,
     clean_suppliers_df,
 )
-from chainstar.jobs.star import star, typed_purchase_orders
+from chainstar.jobs.star import dim_suppliers, star, typed_purchase_orders
 from chainstar.operators import integrity
 from chainstar.operators.inventory import days_of_supply_spread as spread_plan
 from chainstar.operators.inventory import reorder_alerts as reorder_plan
@@ -145,6 +145,12 @@ def supplier_delivery_drift(spark: SparkSession, root: str) -> DataFrame:
                                            clean_suppliers_df(spark, root))
 
 
+def sourcing_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: dependence on its main supplier, that supplier's risk, revenue at stake."""
+    return reports.sourcing_concentration(typed_purchase_orders(spark, root),
+                                          clean_products_df(spark, root), dim_suppliers(spark, root))
+
+
 def days_of_supply_spread(spark: SparkSession, root: str) -> DataFrame:
     """Per product: spread of days of supply over its snapshots."""
     return spread_plan(clean_inventory_df(spark, root))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainstar.operators import audits
 from chainstar.operators import dimensions as dims
-from chainstar.plans import pipeline
+from chainstar.plans import pipeline, reports
 from chainstar.plans.cleaning import clean_all
 from chainstar.plans.star import build_star, fact_from_sources
 from chainstar.sources import layout
@@ -72,3 +72,11 @@ def build_aggregate_table(spark: SparkSession, root: str) -> DataFrame:
     """Store the additive fact totals by month, category and country."""
     return pipeline.aggregate_table(build_star(load_sources(spark, root)),
                                     new_run_dir(spark, "aggregate_table"))
+
+
+def stored_star_report(spark: SparkSession, root: str) -> DataFrame:
+    """Store the star, open it again by its location alone, and report 2024 per
+    quarter and supplier tier from the stored tables."""
+    path = new_run_dir(spark, "stored_star")
+    pipeline.store_star(build_star(load_sources(spark, root)), path)
+    return reports.delivery_by_quarter_and_tier(pipeline.open_star(spark, path), year=2024)

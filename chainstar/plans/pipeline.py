@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainstar.functions.dates import date_from_text
 from chainstar.operators import audits
+from chainstar.operators.dimensions import calendar
 from chainstar.plans import reports
 from chainstar.plans.cleaning import Cleaned, clean_all
 from chainstar.plans.star import Star, fact_from_sources, fact_row_count, star_from_clean
@@ -105,6 +107,31 @@ def written_table_counts(spark: SparkSession, stored: StoredStar) -> DataFrame:
     return out
 
 
+def store_star(star: Star, path: str) -> None:
+    """Store the fact by month and the three dimensions under ``path``."""
+    fact = layout.write_layout(star.fact, f"{path}/fact_supply_chain")
+    write_parquet(star.dim_products, f"{path}/dim_products")
+    write_parquet(star.dim_suppliers, f"{path}/dim_suppliers")
+    write_parquet(calendar(fact, "date_sk"), f"{path}/dim_date")
+
+
+def open_star(spark: SparkSession, path: str) -> Star:
+    """Open the star that ``store_star`` or ``build_star_schema`` left under ``path``.
+
+    Its fact keeps the month column, so reports with calendar slicers read only
+    the months they need.
+    """
+    def stored(name: str) -> DataFrame:
+        return spark.read.parquet(f"{path}/{name}")
+
+    # The month is text; Spark would infer a type from the folder names.
+    found = stored("fact_supply_chain").schema
+    schema = StructType([f for f in found if f.name != layout.PERIOD]).add(layout.PERIOD, "string")
+    return Star(fact=layout.read_layout(spark, f"{path}/fact_supply_chain", schema),
+                dim_products=stored("dim_products"), dim_suppliers=stored("dim_suppliers"),
+                dim_date=stored("dim_date"), calendar_covers_fact=True)
+
+
 def refresh_window(end: dt.date, days: int = 90) -> tuple[dt.date, dt.date]:
     """The ``days`` days ending at ``end``, widened to whole months."""
     start = end - dt.timedelta(days=days - 1)

@@ -31,6 +31,7 @@ from chainstar.operators.dimensions import (
 )
 from chainstar.operators.fact import FACT_COLUMNS, flag_columns
 from chainstar.plans.star import Star
+from chainstar.sources.layout import PERIOD
 
 DIMENSIONS = {
     "products": ("product_sk", DIM_PRODUCT_COLUMNS),
@@ -61,6 +62,22 @@ def _slice(col: str, values) -> Column:
     return F.col(col).isin(*values)
 
 
+MONTH_ATTRIBUTES = ("calendar_year", "calendar_quarter", "month_numerical", PERIOD)
+"""Calendar attributes that every day of a month shares."""
+
+
+def _prune_months(fact: DataFrame, where: Mapping[str, Sequence]) -> DataFrame:
+    """Apply calendar slicers to the month column of a fact stored by month, so
+    that Spark reads only the months they leave."""
+    attributes = calendar_attributes("_month_start")
+    for attr in MONTH_ATTRIBUTES:
+        if attr in where:
+            columns = fact.columns
+            fact = (fact.withColumn("_month_start", F.to_date(F.concat(PERIOD, F.lit("-01"))))
+                    .withColumn(attr, attributes[attr]).filter(_slice(attr, where[attr])).select(columns))
+    return fact
+
+
 def star_parts(star: Star, by: Sequence[str] = (), where: Mapping[str, Sequence] | None = None,
                extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Additive measure parts (plus ``extra`` additive sums) per ``by`` group.
@@ -78,6 +95,8 @@ def star_parts(star: Star, by: Sequence[str] = (), where: Mapping[str, Sequence]
     for attr, values in where.items():
         if homes[attr] == "fact":
             fact = fact.filter(_slice(attr, values))
+    if PERIOD in fact.columns:
+        fact = _prune_months(fact, where)
     keys = [DIMENSIONS[d][0] for d in dims_needed]
     first = M.part_aggregations() + [c.alias(n) for n, c in extra.items()]
     parts = fact.groupBy(*keys, *fact_by).agg(*first)
@@ -380,6 +399,40 @@ def supplier_delivery_drift(typed_orders: DataFrame, clean_suppliers: DataFrame)
         (F.col("declared_tier") != delivered_tier).alias("tier_mismatch"))
 
 
+def delivery_by_quarter_and_tier(star: Star, year: int = 2024) -> DataFrame:
+    """Volume, margin and delivery quality of a year per quarter and supplier tier."""
+    by = ["calendar_quarter", "supplier_tier"]
+    return star_parts(star, by, where={"calendar_year": [year]}).select(
+        *by, "fact_rows", *[M.finish(m) for m in M.FACT_MEASURES if m != "total_units_damaged"])
+
+
+def sourcing_concentration(typed_orders: DataFrame, clean_products: DataFrame,
+                           dim_suppliers: DataFrame) -> DataFrame:
+    """Per product: how its ordered units spread over suppliers, and what the main one carries.
+
+    ``concentration`` is the sum of squared unit shares. Orders are summed per
+    product and supplier before they meet either table, so a hot product costs
+    one row per supplier. Ties for the main supplier go to the smallest id.
+    """
+    units = F.col("units")
+    square = units.cast("decimal(19,0)") * units.cast("decimal(19,0)")
+    pairs = (typed_orders.where("quantity_ordered > 0").groupBy("product_id", "supplier_id")
+             .agg(F.sum("quantity_ordered").alias("units"))
+             .join(dim_suppliers.select("supplier_id", "risk_category"), "supplier_id"))
+    spread = pairs.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("supplier_count"), F.sum("units").alias("total_quantity_ordered"),
+        F.sum(square).cast("double").alias("_squares"),
+        F.min(F.struct((-units).alias("minus_units"), "supplier_id", "risk_category")).alias("_main"))
+    total, main = F.col("total_quantity_ordered").cast("double"), -F.col("_main.minus_units")
+    return spread.join(clean_products.select("product_id", "unit_price"), "product_id").select(
+        "product_id", "supplier_count", "total_quantity_ordered",
+        F.col("_main.supplier_id").alias("main_supplier_id"),
+        (main.cast("double") / total).alias("main_supplier_share"),
+        (F.col("_squares") / (total * total)).alias("concentration"),
+        F.col("_main.risk_category").alias("main_risk_category"),
+        (main * F.col("unit_price")).cast("decimal(38,4)").alias("exposed_revenue"))
+
+
 def combine(*frames: DataFrame) -> DataFrame:
     """Append extracts by column name; columns missing from one extract are NULL."""
     out = frames[0]

@@ -416,3 +416,26 @@ LANE_TRANSIT_SPREAD_SQL = over_fact("""
            avg(contractual_transit_duration_days) AS mean_promised_transit_days
     FROM fx GROUP BY supplier_country, shipping_mode
     HAVING count(actual_transit_duration_days) > 0""")
+
+STORED_STAR_REPORT_SQL = over_fact(f"""
+    SELECT CAST(quarter(date_sk) AS INTEGER) AS calendar_quarter, supplier_tier, count(*) AS fact_rows,
+           {", ".join(f"{sql} AS {name}" for name, sql in MEASURE_EXPR.items() if name != "total_units_damaged")}
+    FROM fx WHERE year(date_sk) = 2024 GROUP BY ALL""")
+
+SOURCING_CONCENTRATION_SQL = with_steps("""
+    , bought AS (
+        SELECT o.product_id, o.supplier_id, p.unit_price, s.risk_category, sum(o.quantity_ordered) AS units
+        FROM typed_purchase_orders o JOIN clean_products p ON p.product_id = o.product_id
+             JOIN dim_suppliers s ON s.supplier_id = o.supplier_id
+        WHERE o.quantity_ordered > 0 GROUP BY ALL),
+    ranked AS (
+        SELECT *, sum(units) OVER w AS total,
+               row_number() OVER (PARTITION BY product_id ORDER BY units DESC, supplier_id) AS place,
+               count(*) OVER w AS suppliers,
+               sum(CAST(units AS DOUBLE) * units) OVER w AS squares
+        FROM bought WINDOW w AS (PARTITION BY product_id))
+    SELECT product_id, suppliers AS supplier_count, CAST(total AS BIGINT) AS total_quantity_ordered,
+           supplier_id AS main_supplier_id, units / total AS main_supplier_share,
+           squares / (CAST(total AS DOUBLE) * total) AS concentration,
+           risk_category AS main_risk_category, CAST(units * unit_price AS DECIMAL(38,4)) AS exposed_revenue
+    FROM ranked WHERE place = 1""")

@@ -255,3 +255,17 @@ def test_delivery_drift_compares_rates_exactly(spark):
         ("S1", 3, 1, 0, "Restricted Bronze Vendor", True),
         ("S2", 2, 1, 1, "Elite Gold Vendor", True)]
     assert rows[2].rate_change == pytest.approx(0.12)
+
+
+def test_sourcing_concentration_ties_and_single_sources(spark):
+    orders = spark.createDataFrame(
+        [("A", "S2", 5), ("A", "S1", 2), ("A", "S1", 3), ("B", "S2", 7), ("B", "S2", 0), ("B", "S1", -4),
+         ("B", None, 9), ("C", "gone", 1), ("gone", "S1", 1), (None, "S1", 1)],
+        "product_id string, supplier_id string, quantity_ordered int")
+    products = spark.createDataFrame([("A", Decimal("2.5000")), ("B", Decimal("1.0000")), ("C", None)],
+                                     "product_id string, unit_price decimal(18,4)")
+    suppliers = spark.createDataFrame([("S1", "low"), ("S2", "high")], "supplier_id string, risk_category string")
+    rows = reports.sourcing_concentration(orders, products, suppliers).orderBy("product_id").collect()
+    assert [tuple(r) for r in rows] == [
+        ("A", 2, 10, "S1", 0.5, 0.5, "low", Decimal("12.5000")),
+        ("B", 1, 7, "S2", 1.0, 1.0, "high", Decimal("7.0000"))]

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from chainstar.jobs import reports, star
 from chainstar.operators.dedup import keep_first
+from chainstar.plans.pipeline import open_star, store_star
+from chainstar.plans.reports import delivery_by_quarter_and_tier
+from chainstar.plans.star import build_star
 from chainstar.sources import layout
-from chainstar.sources.raw import read_raw
+from chainstar.sources.raw import load_sources, read_raw
 from chainstar.sources.storage import new_run_dir
 
 
@@ -125,3 +128,12 @@ def test_null_keys_spread_over_join_partitions(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_opened_star_reads_only_the_reported_year(spark, odd):
+    path, built = new_run_dir(spark, "opened-star"), build_star(load_sources(spark, odd))
+    store_star(built, path)
+    report = delivery_by_quarter_and_tier(open_star(spark, path))
+    assert sorted(map(str, report.collect())) == sorted(map(str, delivery_by_quarter_and_tier(built).collect()))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*year\(.*financial_period_code", plan)
