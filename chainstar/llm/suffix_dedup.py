@@ -3,9 +3,10 @@
 Only suffixes that start at positions chosen by content are kept: the smallest
 hash of 25 words within every 26 neighbouring positions, about one word in
 fourteen. Two documents that share 50 words share such a position inside them.
-Suffixes are sorted, those with equal beginnings stand together, and each is
-compared with its next neighbours and extended left and right. What covers at
-least 50 words is a shared passage; overlapping ones are joined.
+Suffixes are sorted, and those with equal beginnings stand together. In small groups
+each is compared with all others and extended left and right; in larger ones the
+50-word windows around the beginnings are hashed, and those that two documents have
+count. What covers at least 50 words is a shared passage; overlapping ones are joined.
 """
 
 from __future__ import annotations
@@ -90,25 +91,76 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differ.any(1), differ.argmax(1), a.shape[1])
 
 
+def _groups(batches):
+    """Batches of sorted suffixes, dealt anew so that no key is split between two lists."""
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column("key").to_numpy()
+        cut = int(np.searchsorted(key, key[-1]))
+        if held and (cut or held[-1].column("key")[0].as_py() != key[0]):
+            yield [*held, batch.slice(0, cut)]
+            held = []
+        elif cut:
+            yield [batch.slice(0, cut)]
+        held.append(batch.slice(cut))
+    if held:
+        yield held
+
+
+def _surroundings(batch: pa.RecordBatch) -> np.ndarray:
+    column = batch.column("around")
+    if not len(column):
+        return np.zeros((0, 2 * SPAN), np.uint16)
+    first = np.frombuffer(column.buffers()[1], np.int32)[column.offset]
+    return np.frombuffer(column.buffers()[2], np.uint16)[first // 2:][:len(column) * 2 * SPAN].reshape(-1, 2 * SPAN)
+
+
+def _beginnings(codes: np.ndarray) -> np.ndarray:
+    """Hashes of the first 0 to 25 codes of every row, one row per length; 0 past a text's end."""
+    out = np.ones((SPAN, len(codes)), np.uint64)
+    for size in range(1, SPAN):
+        code = codes[:, size - 1]
+        out[size] = np.where((code == 0) | (out[size - 1] == 0), 0, mix(out[size - 1] + code, 11) | np.uint64(1))
+    return out
+
+
+def _shared_windows(key: np.ndarray, doc: np.ndarray, around: np.ndarray):
+    """How far the 50-word windows that two documents share reach left and right of each suffix."""
+    after, before = _beginnings(around[:, :SPAN]), _beginnings(around[:, SPAN:])
+    left, right = np.zeros(len(key), np.int64), np.full(len(key), -1)
+    for b in range(SPAN):
+        r = SPAN - 1 - b
+        rows = np.flatnonzero((before[b] != 0) & (after[r] != 0))
+        if not len(rows):
+            continue
+        window = mix(mix(before[b][rows], 12) + after[r][rows], 13) ^ key[rows].view(np.uint64)
+        order = np.argsort(window)
+        rows, window = rows[order], window[order]
+        first = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]]))
+        several = np.minimum.reduceat(doc[rows], first) != np.maximum.reduceat(doc[rows], first)
+        rows = rows[np.repeat(several, np.diff(np.append(first, len(rows))))]
+        left[rows] = np.maximum(left[rows], b)
+        right[rows] = np.maximum(right[rows], r)
+    return left, right
+
+
 def _compare(kind: str):
-    """Compare sorted suffixes with their next neighbours; yields covered spans."""
+    """Compare sorted suffixes that begin alike; yields covered spans."""
     def run(batches):
-        held = None
-        for batch in batches:
-            if held is not None:
-                batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-            n = batch.num_rows
-            if not n:
-                continue
-            key = batch.column("key").to_numpy()
-            doc = batch.column("doc_id").dictionary_encode().indices.to_numpy()
-            at = batch.column("at").to_numpy()
-            around = batch.column("around")
-            offsets = np.frombuffer(around.buffers()[1], np.int32)[around.offset:]
-            around = np.frombuffer(around.buffers()[2], np.uint16)[offsets[0] // 2:][:n * 2 * SPAN].reshape(n, -1)
+        for group in _groups(batches):
+            key, at = (np.concatenate([b.column(c).to_numpy() for b in group]) for c in ("key", "at"))
+            names = pa.concat_arrays([b.column("doc_id") for b in group])
+            doc = names.dictionary_encode().indices.to_numpy()
+            around = np.concatenate([_surroundings(b) for b in group])
+            n = len(key)
+            first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            sizes = np.diff(np.append(first, n))
+            large = np.repeat(sizes > NEIGHBOURS + 1, sizes)
             left, right = np.zeros(n, np.int64), np.full(n, -1)
             for step in range(1, min(NEIGHBOURS, n - 1) + 1):
-                i = np.flatnonzero((key[step:] == key[:-step]) & (doc[step:] != doc[:-step]))
+                i = np.flatnonzero((key[step:] == key[:-step]) & (doc[step:] != doc[:-step]) & ~large[step:])
                 j = i + step
                 r = _common(around[i, :SPAN], around[j, :SPAN])
                 b = _common(around[i, SPAN:], around[j, SPAN:])
@@ -116,12 +168,13 @@ def _compare(kind: str):
                 for rows in (i[good], j[good]):
                     np.maximum.at(right, rows, r[good])
                     np.maximum.at(left, rows, b[good])
+            if large.any():
+                left[large], right[large] = _shared_windows(key[large], doc[large], around[large])
             rows = np.flatnonzero(right >= 0)
             if len(rows):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows)), pa.array(at[rows] - left[rows], pa.int64()),
+                    [names.take(pa.array(rows)), pa.array(at[rows] - left[rows], pa.int64()),
                      pa.array(at[rows] + BEGIN + right[rows], pa.int64())], ["doc_id", "start", "end"])
-            held = batch.slice(max(0, n - NEIGHBOURS))
     return run, f"doc_id {kind}, start long, end long"
 
 
