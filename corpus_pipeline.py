@@ -30,12 +30,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Repeated rows become one. Documents without an id stay.
+    Rows are told apart by a number of their own, so NULL and repeated ids don't
+    matter. A document without an id stays only if no copy has one. Of texts
+    without words, only repeated rows become one.
     """
-    copies = (similar_groups(docs).where("doc_id is not null").groupBy("doc_id")
-              .agg(F.bool_and(F.col("component_id") != F.col("doc_id")).alias("copy"))
-              .where("copy").select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    rows = write_parquet(docs.withColumn("row", F.monotonically_increasing_id()),
+                         new_run_dir(spark, "numbered-documents"))
+    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = (rows.select("row", "doc_id").join(groups, "row").groupBy("component_id")
+            .agg(first.alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
