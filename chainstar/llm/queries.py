@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,13 @@ from chainstar.llm.quality_classifier import fit_quality, score_quality
 from chainstar.llm.quality_rules import apply_rules
 from chainstar.llm.samples import held_out
 from chainstar.llm.secrets import find_secrets, fit_secrets, pattern_findings
+from chainstar.llm.simhash import simhash_groups
 from chainstar.llm.suffix_dedup import shared_passages
 from chainstar.llm.token_counts import count_tokens
 from chainstar.llm.token_files import read_token_files, write_token_files
-from chainstar.sources.storage import new_run_dir
+from chainstar.llm.vector_codes import compress_vectors
+from chainstar.llm.whitening import whitened_embeddings
+from chainstar.sources.storage import new_run_dir, write_parquet
 
 GOOD_FROM = 0.7
 
@@ -105,3 +109,26 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     write_token_files(table(spark, folder, "documents"), byte_tokenizer(), path)
     return read_token_files(spark, path)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all embeddings, their errors, and the errors summed over each label."""
+    coded, books = compress_vectors(table(spark, folder, "embeddings"))
+    coded = write_parquet(coded, f"{new_run_dir(spark, 'vector-codes')}/codes")
+    per_label = write_parquet(
+        coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")),
+        f"{new_run_dir(spark, 'vector-codes')}/labels")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their 32 leading principal components, scaled to unit variance."""
+    return whitened_embeddings(table(spark, folder, "embeddings"))
+
+
+def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and its group of documents with close fingerprints."""
+    return simhash_groups(table(spark, folder, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
