@@ -18,12 +18,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from chainstar.llm.units import UnitEncoder
+from chainstar.llm.units import Recent, UnitEncoder
 
 WORD = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _NEVER = 1 << 60
-_REMEMBERED = 400_000
+# What an encoder remembers of late: bytes of units, and numbers of words and of token pairs.
+UNIT_MEMORY = 40 << 20
+_WORDS = 50_000
+_PAIRS = 100_000
 
 
 def byte_letters() -> list[str]:
@@ -33,12 +36,35 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
-class BytePairCodec:
+class TokenTexts:
+    """Decoder for a byte-level vocabulary."""
+
+    def __init__(self, vocabulary: dict[str, int], special: dict[str, int]):
+        back = {c: b for b, c in enumerate(byte_letters())}
+        texts = [b""] * (max([*vocabulary.values(), *special.values()], default=0) + 1)
+        for token, i in vocabulary.items():
+            texts[i] = bytes(back[c] for c in token)
+        for token, i in special.items():
+            texts[i] = token.encode()
+        self.sizes = np.array([len(t) for t in texts])
+        self._starts = np.cumsum(self.sizes) - self.sizes
+        self._bytes = np.frombuffer(b"".join(texts), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """Text of ids, special tokens included; broken UTF-8 becomes U+FFFD."""
+        ids = np.asarray(ids, np.int64)
+        sizes = self.sizes[ids]
+        where = np.repeat(self._starts[ids] - (np.cumsum(sizes) - sizes), sizes)
+        return self._bytes[where + np.arange(len(where))].tobytes().decode("utf-8", "replace")
+
+
+class BytePairCodec(TokenTexts):
     """Encoder and decoder for a byte-level vocabulary with ranked merges."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]],
                  special: dict[str, int]):
-        self._made = [-1] * (max([*vocabulary.values(), *special.values()], default=0) + 1)
+        super().__init__(vocabulary, special)
+        self._made = [-1] * len(self.sizes)
         self._halves: list[tuple[int, int] | None] = [None] * len(self._made)
         self._rank: dict[tuple[int, int], int] = {}
         for rank, (left, right) in enumerate(merges):
@@ -51,21 +77,11 @@ class BytePairCodec:
         for token, i in vocabulary.items():
             self._ends.add_word(token, i)
         self._ends.make_automaton()
-        letters = byte_letters()
-        self._letters = {b: ord(c) for b, c in enumerate(letters)}
-        back = {c: b for b, c in enumerate(letters)}
-        texts = [b""] * len(self._made)
-        for token, i in vocabulary.items():
-            texts[i] = bytes(back[c] for c in token)
-        for token, i in special.items():
-            texts[i] = token.encode()
-        self._lengths = [len(t) for t in texts]
-        self._sizes = np.array(self._lengths)
-        self._starts = np.cumsum(self._sizes) - self._sizes
-        self._bytes = np.frombuffer(b"".join(texts), np.uint8)
-        self._fits: dict[int, bool] = {}
-        self._words: dict[str, tuple[int, ...]] = {}
-        self._units = UnitEncoder(self._encode_part, special)
+        self._letters = {b: ord(c) for b, c in enumerate(byte_letters())}
+        self._lengths = self.sizes.tolist()
+        self._fits = Recent(lambda pair: self._follows(*divmod(pair, len(self._made))), _PAIRS)
+        self._words = Recent(self.encode_word, _WORDS)
+        self._units = UnitEncoder(self._encode_part, special, UNIT_MEMORY)
 
     def _follows(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives these two tokens again.
@@ -97,20 +113,13 @@ class BytePairCodec:
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Ids of one word of the split pattern."""
         text = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self._letters)
-        if len(self._fits) > _REMEMBERED:
-            self._fits.clear()
         fits, lengths, span = self._fits, self._lengths, len(self._made)
         last = [-1] * len(text)
         for end, token in self._ends.iter(text):
             if last[end] < 0:
                 start = end - lengths[token]
-                if start >= 0:
-                    pair = last[start] * span + token
-                    ok = fits.get(pair)
-                    if ok is None:
-                        ok = fits[pair] = self._follows(last[start], token)
-                    if not ok:
-                        continue
+                if start >= 0 and not fits[last[start] * span + token]:
+                    continue
                 last[end] = token
         out, end = [], len(text) - 1
         while end >= 0:
@@ -120,36 +129,37 @@ class BytePairCodec:
 
     def _encode_part(self, part: str) -> list[int]:
         words, ids = self._words, []
-        if len(words) > _REMEMBERED:
-            words.clear()
         for word in WORD.findall(part):
-            own = words.get(word)
-            if own is None:
-                own = self.encode_word(word)
-                if len(word) < 16:
-                    words[word] = own
-            ids += own
+            ids += words[word] if len(word) < 16 else self.encode_word(word)
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text; strings of special tokens become their ids."""
         return self._units.ids(text)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of ids, special tokens included; broken UTF-8 becomes U+FFFD."""
-        ids = np.asarray(ids, np.int64)
-        sizes = self._sizes[ids]
-        where = np.repeat(self._starts[ids] - (np.cumsum(sizes) - sizes), sizes)
-        return self._bytes[where + np.arange(len(where))].tobytes().decode("utf-8", "replace")
+    def forget(self) -> None:
+        """Free what was remembered of the texts encoded so far."""
+        for memory in (self._fits, self._words, self._units):
+            memory.forget()
 
 
-@lru_cache(maxsize=2)
+def _special(described: dict) -> dict[str, int]:
+    return {t["content"]: t["id"] for t in described.get("added_tokens", [])}
+
+
+@lru_cache(maxsize=1)
 def codec_from_json(content: str) -> BytePairCodec:
     """Codec for the content of a tokenizer's JSON file."""
     described = json.loads(content)
     merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in described["model"]["merges"]]
-    special = {t["content"]: t["id"] for t in described.get("added_tokens", [])}
-    return BytePairCodec(described["model"]["vocab"], merges, special)
+    return BytePairCodec(described["model"]["vocab"], merges, _special(described))
+
+
+@lru_cache(maxsize=1)
+def texts_from_json(content: str) -> TokenTexts:
+    """Decoder alone for the content of a tokenizer's JSON file."""
+    described = json.loads(content)
+    return TokenTexts(described["model"]["vocab"], _special(described))
 
 
 def read_file(path: str) -> str:
@@ -167,6 +177,12 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches):
         codec = codec_from_json(shared.value)
+        try:
+            yield from encoded(batches, codec)
+        finally:
+            codec.forget()
+
+    def encoded(batches, codec):
         for batch in batches:
             for part in _small(batch, "text"):
                 ids = [codec.encode(t or "") for t in part.column("text").to_pylist()]
@@ -186,7 +202,7 @@ def decode_texts(encoded: DataFrame, tokenizer: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(read_file(tokenizer))
 
     def run(batches):
-        codec = codec_from_json(shared.value)
+        codec = texts_from_json(shared.value)
         for batch in batches:
             texts = [codec.decode(i.values.to_numpy() if i.is_valid else [])
                      for i in batch.column("ids")]

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
+UNIT_BYTES = 180
 _SINGLE_SPACE = re.compile(r"(?<=\S)[ ](?=\S)")
 
 
@@ -21,21 +22,52 @@ class _SpaceInside(Exception):
     """A part of a text cut at every space has white space at an end."""
 
 
+class Recent(dict):
+    """Results of ``make`` for the keys used lately, twice ``limit`` of them at most."""
+
+    def __init__(self, make: Callable, limit: int):
+        super().__init__()
+        self._make, self._limit, self._before = make, limit, {}
+
+    def __missing__(self, key):
+        if len(self) >= self._limit:
+            self._before = dict(self)
+            self.clear()
+        value = self._before.get(key)
+        if value is None:
+            value = self._make(key)
+        self[key] = value
+        return value
+
+    def forget(self) -> None:
+        self.clear()
+        self._before = {}
+
+
 class _Known(dict):
-    """Number of each unit; a new one is encoded and appended."""
+    """Number of each unit; a new one is encoded, or taken from those known ``before``.
+
+    ``held`` counts about the bytes that this takes.
+    """
 
-    def __init__(self, encode: Callable[[str], Sequence[int]]):
+    def __init__(self, encode: Callable[[str], Sequence[int]], before: _Known | None = None):
         super().__init__()
-        self._encode = encode
+        self._encode, self.before, self.held = encode, before if before is not None else {}, 0
         self.flat, self.starts = array("I"), array("q", [0])
+        if before is not None:
+            before.before = {}
 
     def __missing__(self, unit: str) -> int:
         if not unit or unit[0].isspace() or unit[-1].isspace():
             raise _SpaceInside
+        old = self.before
+        if unit in old:
+            return self.add(unit, old.flat[old.starts[old[unit]]:old.starts[old[unit] + 1]])
         return self.add(unit, self._encode(" " + unit))
 
     def add(self, unit: str, ids: Sequence[int]) -> int:
         self.flat.extend(ids)
+        self.held += UNIT_BYTES + len(unit) + 4 * len(ids)
         self.starts.append(len(self.flat))
         self[unit] = number = len(self.starts) - 2
         return number
@@ -44,32 +76,37 @@ class _Known(dict):
 class UnitEncoder:
     """Ids of texts, from a function that encodes one string.
 
-    ``special`` maps strings that stand for one id wherever they occur. What is
-    remembered is forgotten when it exceeds ``limit`` units, those that ``learn``
-    added last not counted.
+    ``special`` maps strings that stand for one id wherever they occur. Once new
+    units take about ``limit`` bytes, those that ``learn`` added last not counted, only
+    these stay, and what was not used for as long is forgotten.
     """
 
     def __init__(self, encode: Callable[[str], Sequence[int]], special: dict[str, int],
-                 limit: int = 1_000_000):
+                 limit: int = 200 << 20):
         self._encode, self._special, self._limit = encode, special, limit
         self._parts = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self._known, self._ahead = _Known(encode), 0
+        self.forget()
+
+    def forget(self) -> None:
+        """Free what is remembered."""
+        self._known, self._ahead = _Known(self._encode), 0
 
     def learn(self, texts: list[str], encode_all: Callable[[list[str]], list[Sequence[int]]]) -> None:
         """Encode all new units of some texts in one call."""
-        if len(self._known) > self._limit:
-            self._known = _Known(self._encode)
+        if self._known.held > self._limit:
+            self._known = _Known(self._encode, self._known)
         new = set()
         for text in texts:
             new.update(text.split(" ")[1:])
         known = self._known
-        new = [u for u in new.difference(known) if u and not (u[0].isspace() or u[-1].isspace())]
+        before = known.held
+        new = [u for u in new.difference(known, known.before) if u and not (u[0].isspace() or u[-1].isspace())]
         if self._parts:
             found = self._parts.search
             new = [u for u in new if not found(u)]
         for unit, ids in zip(new, encode_all([" " + u for u in new]), strict=True):
             known.add(unit, ids)
-        self._ahead = len(new)
+        self._ahead = known.held - before
 
     def ids(self, text: str) -> np.ndarray:
         """Ids of one text as unsigned 32-bit integers."""
@@ -82,8 +119,8 @@ class UnitEncoder:
     def _plain(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, np.uint32)
-        if len(self._known) - self._ahead > self._limit:
-            self._known, self._ahead = _Known(self._encode), 0
+        if self._known.held - self._ahead > self._limit:
+            self._known, self._ahead = _Known(self._encode, self._known), 0
         known = self._known
         first, *rest = text.split(" ")
         try:
