@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainstar.operators import audits
 from chainstar.operators import dimensions as dims
-from chainstar.plans import pipeline, reports
+from chainstar.plans import aggregates, pipeline, reports
 from chainstar.plans.cleaning import clean_all
 from chainstar.plans.star import build_star, fact_from_sources
 from chainstar.sources import layout
@@ -80,3 +81,29 @@ def stored_star_report(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "stored_star")
     pipeline.store_star(build_star(load_sources(spark, root)), path)
     return reports.delivery_by_quarter_and_tier(pipeline.open_star(spark, path), year=2024)
+
+
+STAR_QUESTIONS = (
+    ("gross_margin_pct", "product_category", {"calendar_year": [2024]}),
+    ("on_time_delivery_rate", "supplier_country", {}),
+    ("logistics_defect_rate", "calendar_quarter", {"calendar_year": [2025]}),
+    ("perfect_order_rate", "brand_name", {}),
+    ("on_time_delivery_rate", "product_category", {"order_status": ["delivered"]}),
+)
+"""Measure, group and slicers of the questions that ``star_query_from_aggregates`` answers."""
+
+
+def star_query_from_aggregates(spark: SparkSession, root: str) -> DataFrame:
+    """Store the star and its monthly aggregates, and answer each question from the smaller
+    of the two that suffices."""
+    base = new_run_dir(spark, "answers")
+    pipeline.store_star(build_star(load_sources(spark, root)), base)
+    star = pipeline.open_star(spark, base)
+    parts = aggregates.store_aggregates(spark, star, f"{base}/aggregates")
+    out = None
+    for number, (measure, group, where) in enumerate(STAR_QUESTIONS, 1):
+        found, source = aggregates.answer(star, parts, [measure], [group], where)
+        rows = found.select(F.lit(number).alias("query_no"), F.col(group).cast("string").alias("group_value"),
+                            F.col(measure).alias("value"), F.lit(source).alias("answered_from"))
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -1,10 +1,10 @@
-"""First-loaded deduplication."""
+"""Deduplication by load position."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,7 +20,16 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str = "ingest_seq") ->
     key. A key holding a third of the table costs one row per map task in the
     exchange, never a third of the table in one reducer.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
+    return _keep_one(df, keys, F.col(order).asc())
+
+
+def keep_last(df: DataFrame, keys: Sequence[str], order: str = "ingest_seq") -> DataFrame:
+    """Keep, per key value, the row with the largest ``order``; else as ``keep_first``."""
+    return _keep_one(df, keys, F.col(order).desc())
+
+
+def _keep_one(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(order)
     return (df.withColumn("_first_rank", F.row_number().over(w))
               .filter(F.col("_first_rank") == 1)
               .drop("_first_rank"))

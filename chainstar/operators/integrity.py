@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainstar.operators.joins import SPREAD_KEY, spread_match, spread_null_key
@@ -12,16 +12,16 @@ from chainstar.operators.joins import SPREAD_KEY, spread_match, spread_null_key
 CLOSED_STATUSES = ("delivered", "cancelled")
 
 
-def drop_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None,
-                 parent_keys_unique: bool = False, carry: Sequence[str] = (),
-                 stats_from: DataFrame | None = None,
+def mark_orphans(child: DataFrame, parent: DataFrame, key: str, mark: str,
+                 parent_key: str | None = None, parent_keys_unique: bool = False,
+                 carry: Sequence[str] = (), stats_from: DataFrame | None = None,
                  spread_by: Sequence[str] = ()) -> DataFrame:
-    """Remove child rows whose ``key`` is unknown to ``parent`` under SQL NOT IN rules.
+    """Add ``mark``: whether a row's ``key`` is unknown to ``parent`` under SQL NOT IN rules.
 
-    A row is removed when the parent is empty, or when its key is non-NULL, the
+    A row is an orphan when the parent is empty, or when its key is non-NULL, the
     parent holds no NULL key and no parent row carries that key. So a NULL
-    child key survives, a single NULL parent key keeps every row, and an empty
-    parent removes everything. Keys compare as exact text.
+    child key is none, a single NULL parent key means that no row is, and with an
+    empty parent all are. Keys compare as exact text.
 
     Spark's own NOT IN rewrite is a null-aware anti join that always
     broadcasts the parent, whatever its size. This plan is a left outer join on
@@ -31,7 +31,7 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str
     columns that differ between rows), child rows with a NULL key are spread
     over all join partitions instead of landing in one.
 
-    ``carry`` names parent columns to attach to the surviving rows (NULL when
+    ``carry`` names parent columns to attach to the rows (NULL when
     the key had no match); this lets the fact reuse the same join. Carrying
     requires ``parent_keys_unique`` so that no child row is repeated.
 
@@ -63,10 +63,20 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str
         joined = child.join(keys, child[key] == keys["_parent_key"], "left")
     keep = ((stats["n"] > 0)
             & (F.col(key).isNull() | (stats["nulls"] > 0) | F.col("_parent_hit").isNotNull()))
-    out = joined.filter(keep).drop("_parent_key", "_parent_hit")
+    out = joined.withColumn(mark, ~keep).drop("_parent_key", "_parent_hit")
     return out.drop(SPREAD_KEY) if spread_by else out
 
 
+def drop_orphans(child: DataFrame, parent: DataFrame, key: str, **options) -> DataFrame:
+    """Remove the rows that ``mark_orphans`` marks; it takes the same options."""
+    return mark_orphans(child, parent, key, "_orphan", **options).filter(~F.col("_orphan")).drop("_orphan")
+
+
+def is_active() -> Column:
+    """Whether a cleaned order is neither delivered nor cancelled; NULL without a status."""
+    return ~F.col("order_status").isin(*CLOSED_STATUSES)
+
+
 def active_orders(orders: DataFrame) -> DataFrame:
     """Orders still open: status neither delivered nor cancelled; NULL status excluded."""
-    return orders.filter(~F.col("order_status").isin(*CLOSED_STATUSES))
+    return orders.filter(is_active())

@@ -55,7 +55,7 @@ def attribute_home(attr: str) -> str:
     raise KeyError(f"unknown attribute {attr!r}")
 
 
-def _slice(col: str, values) -> Column:
+def slicer(col: str, values) -> Column:
     """A slicer: a list of allowed values, or a Column predicate on ``col``."""
     if isinstance(values, Column):
         return values
@@ -74,7 +74,7 @@ def _prune_months(fact: DataFrame, where: Mapping[str, Sequence]) -> DataFrame:
         if attr in where:
             columns = fact.columns
             fact = (fact.withColumn("_month_start", F.to_date(F.concat(PERIOD, F.lit("-01"))))
-                    .withColumn(attr, attributes[attr]).filter(_slice(attr, where[attr])).select(columns))
+                    .withColumn(attr, attributes[attr]).filter(slicer(attr, where[attr])).select(columns))
     return fact
 
 
@@ -94,7 +94,7 @@ def star_parts(star: Star, by: Sequence[str] = (), where: Mapping[str, Sequence]
     fact = star.fact
     for attr, values in where.items():
         if homes[attr] == "fact":
-            fact = fact.filter(_slice(attr, values))
+            fact = fact.filter(slicer(attr, values))
     if PERIOD in fact.columns:
         fact = _prune_months(fact, where)
     keys = [DIMENSIONS[d][0] for d in dims_needed]
@@ -111,13 +111,13 @@ def star_parts(star: Star, by: Sequence[str] = (), where: Mapping[str, Sequence]
             parts = parts.withColumns({a: derived[a] for a in attrs})
             for attr in attrs:
                 if attr in where:
-                    parts = parts.filter(_slice(attr, where[attr]))
+                    parts = parts.filter(slicer(attr, where[attr]))
             continue
         table = _dim_frame(star, dim).select(F.col(key).alias("_dim_key"), *attrs)
         filtered = False
         for attr in attrs:
             if attr in where:
-                table = table.filter(_slice(attr, where[attr]))
+                table = table.filter(slicer(attr, where[attr]))
                 filtered = True
         if dim == "date":
             # The calendar has one row per day of the order span: its size is
@@ -135,7 +135,7 @@ def supplier_risk(star: Star, by: Sequence[str] = (),
     suppliers = star.dim_suppliers
     for attr, values in (where or {}).items():
         if attribute_home(attr) == "suppliers":
-            suppliers = suppliers.filter(_slice(attr, values))
+            suppliers = suppliers.filter(slicer(attr, values))
     return suppliers.groupBy(*by).agg(M.risk_index_aggregation())
 
 
@@ -441,9 +441,9 @@ def combine(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def aggregate_parts(star: Star) -> DataFrame:
+def aggregate_parts(star: Star, where: Mapping[str, Sequence] | None = None) -> DataFrame:
     """Additive parts per month, product category and supplier country."""
-    parts = star_parts(star, ["financial_period_code", "product_category", "supplier_country"])
+    parts = star_parts(star, ["financial_period_code", "product_category", "supplier_country"], where)
     return parts.select("financial_period_code", "product_category", "supplier_country",
                         *M.PARTS)
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainstar.functions.dates import month_code
+from chainstar.sources.storage import new_run_dir
 
 PERIOD = "financial_period_code"
 
@@ -69,16 +70,16 @@ def overwrite_months(spark: SparkSession, rows: DataFrame, path: str,
     Months present in ``rows`` are rewritten with a dynamic partition
     overwrite; the other listed months are emptied through a static partition
     overwrite with no rows, which makes Spark remove those partitions. Months
-    not listed are never touched. ``rows`` is persisted for the two passes
-    (its months, then the write), so its plan runs once.
+    not listed are never touched. ``rows`` is first written to the shared folder,
+    so its plan runs once, may read the table itself, and a lost executor costs
+    no more than its tasks.
     """
-    rows = rows.persist()
-    try:
-        present = {r[0] for r in rows.select(PERIOD).distinct().collect()}
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PERIOD).parquet(path))
-    finally:
-        rows.unpersist()
+    staged = f"{new_run_dir(spark, 'changed-months')}/rows"
+    rows.write.partitionBy(PERIOD).parquet(staged)
+    rows = read_layout(spark, staged, rows.schema)
+    present = {r[0] for r in rows.select(PERIOD).distinct().collect()}
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PERIOD).parquet(path))
     stale = [m for m in months if m not in present]
     if not stale:
         return

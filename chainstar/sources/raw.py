@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainstar.sources.schemas import RAW_SCHEMAS
+from chainstar.sources.schemas import PRODUCT_PRICES, RAW_SCHEMAS
 
 
 def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -17,6 +17,11 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
+def read_price_list(spark: SparkSession, root: str) -> DataFrame:
+    """Price list revisions stored at ``{root}/product_prices.parquet``."""
+    return spark.read.schema(PRODUCT_PRICES).parquet(f"{root.rstrip('/')}/product_prices.parquet")
+
+
 @dataclass(frozen=True)
 class Sources:
     """The five raw tables, exactly as loaded (duplicates and dirt included)."""

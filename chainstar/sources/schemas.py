@@ -92,6 +92,16 @@ DELIVERY_INCIDENTS = _struct(
     ("ingest_seq", T.LongType()),
 )
 
+PRODUCT_PRICES = _struct(
+    ("product_id", T.StringType()),
+    ("effective_date", T.StringType()),
+    ("unit_cost", MONEY),
+    ("unit_price", MONEY),
+    ("ingest_seq", T.LongType()),
+)
+"""Price list revisions: the amounts of a product from a day on. Kept beside the five
+exports, which every other job needs and this one doesn't."""
+
 RAW_SCHEMAS = {
     "products": PRODUCTS,
     "suppliers": SUPPLIERS,

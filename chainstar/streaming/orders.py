@@ -41,7 +41,8 @@ def order_stream(spark: SparkSession, orders_dir: str, files_per_batch: int = 1)
             .parquet(orders_dir))
 
 
-def _start(stream: DataFrame, process, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_batches(stream: DataFrame, process, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run ``process(batch, batch_id)`` on every micro-batch of a stream."""
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -62,7 +63,7 @@ def start_order_fact_stream(spark: SparkSession, orders_dir: str, statics: Sourc
         finally:
             new.unpersist()
 
-    return _start(order_stream(spark, orders_dir, files_per_batch), process,
+    return start_batches(order_stream(spark, orders_dir, files_per_batch), process,
                   f"{work_dir}/checkpoint", available_now)
 
 
@@ -95,7 +96,7 @@ def start_daily_kpi_stream(spark: SparkSession, orders_dir: str, statics: Source
         finally:
             new.unpersist()
 
-    return _start(order_stream(spark, orders_dir, files_per_batch), process,
+    return start_batches(order_stream(spark, orders_dir, files_per_batch), process,
                   f"{work_dir}/checkpoint", available_now)
 
 
