@@ -118,15 +118,23 @@ class ItemIndex:
 
 
 def _blocks(docs: DataFrame, items: DataFrame, share: float, size: int, block: int):
-    """Broadcast ``(ids, index)`` of each block of about ``block`` items."""
+    """Broadcast the ``(ids, index)`` pairs of each block of about ``block`` items.
+
+    Items of fewer than ``size`` words have an index of their own for each length, so
+    that a short item is looked up as a run of just its words.
+    """
     items = items.select("item_id", "text").distinct()
     blocks = max(1, -(-items.count() // block))
     for number in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).collect()
         if own:
             own.sort(key=lambda r: (str(r[0]), r[1] or ""))
+            by_size: dict[int, list] = {}
+            for r in own:
+                by_size.setdefault(min(len((r[1] or "").encode().split()) or size, size), []).append(r)
             yield docs.sparkSession.sparkContext.broadcast(
-                ([r[0] for r in own], ItemIndex([r[1] for r in own], size, share)))
+                [([r[0] for r in some], ItemIndex([r[1] for r in some], length, share))
+                 for length, some in sorted(by_size.items())])
 
 
 def find_items(docs: DataFrame, items: DataFrame, share: float = 0.8, size: int = 5,
@@ -137,8 +145,8 @@ def find_items(docs: DataFrame, items: DataFrame, share: float = 0.8, size: int
     ``block`` items, each small enough to send to every task; ``docs`` is read
     once a block and never shuffled. Returns ``doc_id, item_id, n_shingles,
     n_shared``, one row per row of ``docs`` and contained item. Words are compared
-    with A-Z lower-cased. An item of fewer than ``size`` words is found only in
-    texts that consist of it; items and texts without words match nothing.
+    with A-Z lower-cased. An item of fewer than ``size`` words is found wherever all
+    its words follow each other; items and texts without words match nothing.
     """
     kind, item_kind = (t.schema[c].dataType.simpleString()
                        for t, c in ((docs, "doc_id"), (items, "item_id")))
@@ -151,8 +159,7 @@ def find_items(docs: DataFrame, items: DataFrame, share: float = 0.8, size: int
 
 def _search(shared):
     def run(batches):
-        names, index = shared.value
-        for batch in batches:
+        for batch, (names, index) in ((b, i) for b in batches for i in shared.value):
             found = list(index.matches(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([r[0] for r in found], pa.int64())),
@@ -170,7 +177,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, share: float = 0.8, siz
         def run(batches):
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
-                keep[[r[0] for r in shared.value[1].matches(batch.column("text"))]] = False
+                for _, index in shared.value:
+                    keep[[r[0] for r in index.matches(batch.column("text"))]] = False
                 yield batch.filter(pa.array(keep))
         return run
 

@@ -21,6 +21,7 @@ from chainstar.llm.samples import per_class
 from chainstar.llm.texts import Piece, mix, pieces, words
 
 BUCKETS = 1 << 18
+FOLDS = 5
 
 _KIND = np.full(256, 64, np.uint8)
 _KIND[[0x20, 9, 10, 11, 12, 13]] = 0
@@ -143,23 +144,32 @@ def fit_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 def fit_rows(rows: list[np.ndarray], good: np.ndarray, cost: float = 1.0,
              rounds: int = 20) -> QualityModel:
-    """Fit on feature rows: every fifth row is kept for the probability curve.
+    """Fit on feature rows, and the probability curve on margins from five-fold cross-validation.
 
-    With rows of one class only, or none, every text gets that class's share.
+    The curve so rests on rows that their model has not seen, however few there are. With
+    rows of one class only, or none, every text gets that class's share.
     """
     if not len(rows) or good.all() or not good.any():
         even = (good.sum() + 1) / (len(good) + 2)
         return QualityModel(np.zeros(BUCKETS), np.zeros(BUCKETS), 0.0, 0.0,
                             float(np.log(even / (1 - even))))
-    aside = np.arange(len(rows)) % 5 == 4
-    if len(rows) < 50:
-        aside[:] = False
-    own = [r for r, a in zip(rows, aside, strict=True) if not a]
-    model = fit_hinge(own, good[~aside], log_count_ratios(own, good[~aside]), cost, rounds)
-    check = aside if aside.any() else ~aside
-    kept = [r for r, a in zip(rows, check, strict=True) if a]
-    bounds = np.concatenate([[0], np.cumsum([len(r) for r in kept])])
-    model.slope, model.shift = fit_curve(model.margins(np.concatenate(kept), bounds), good[check])
+    fold = np.zeros(len(rows), np.int64)
+    for side in (good, ~good):
+        fold[side] = np.arange(side.sum()) % FOLDS
+
+    def fit(own):
+        some = [r for r, o in zip(rows, own, strict=True) if o]
+        return fit_hinge(some, good[own], log_count_ratios(some, good[own]), cost, rounds)
+
+    margins = np.zeros(len(rows))
+    for unseen in (fold == f for f in np.unique(fold)):
+        if unseen.all():
+            continue
+        kept = [r for r, u in zip(rows, unseen, strict=True) if u]
+        bounds = np.concatenate([[0], np.cumsum([len(r) for r in kept])])
+        margins[unseen] = fit(~unseen).margins(np.concatenate(kept), bounds)
+    model = fit(np.ones(len(rows), bool))
+    model.slope, model.shift = fit_curve(margins, good)
     return model
 
 
