@@ -21,6 +21,9 @@ from chainstar.llm.secrets import fit_secrets, pattern_findings, redact_secrets
 from chainstar.sources.storage import new_run_dir, write_parquet
 
 
+ROW = "_pipeline_row"
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = fit_quality(docs, table(spark, folder, "labels").where(~held_out()))
@@ -34,14 +37,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     matter. A document without an id stays only if no copy has one. Of texts
     without words, only repeated rows become one.
     """
-    rows = write_parquet(docs.withColumn("row", F.monotonically_increasing_id()),
+    rows = write_parquet(docs.withColumn(ROW, F.monotonically_increasing_id()),
                          new_run_dir(spark, "numbered-documents"))
-    groups = similar_groups(rows.select(F.col("row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
-    kept = (rows.select("row", "doc_id").join(groups, "row").groupBy("component_id")
-            .agg(first.alias("first")).select("first.row"))
-    return rows.join(kept, "row", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    groups = similar_groups(rows.select(F.col(ROW).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
+    kept = (rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id")
+            .agg(first.alias("first")).select(f"first.{ROW}"))
+    return rows.join(kept, ROW, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +53,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace credentials in the texts, and correct their length in ``n_chars``."""
+    """Replace credentials in the texts, and correct their length in ``n_chars`` if there is one."""
     clean = redact_secrets(docs, fit_secrets(pattern_findings(docs)))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
