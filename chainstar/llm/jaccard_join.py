@@ -20,11 +20,12 @@ group of near copies costs one comparison per text, not one per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainstar.llm.graph import components
@@ -32,6 +33,7 @@ from chainstar.llm.texts import mix, pieces, shingles, words
 from chainstar.sources.storage import new_run_dir, write_parquet
 
 LANES = 32
+BATCH_BYTES = 4 << 20
 _ROWS = 200_000
 _MAX_LEVEL = 40
 _DRAWN = 4
@@ -310,6 +312,18 @@ def _linked(close: DataFrame, sets: DataFrame, like: Similarity, path: str) -> D
                          .mapInArrow(decide, "a long, b long"), path)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python workers little at a time: shingle sets of long texts take much room."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def similar_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """Group documents whose texts link, directly or through others.
 
@@ -319,6 +333,11 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFram
     shingle; a text without words has none and is a group of its own, as has a
     NULL text. Repeated rows share a group. NULL ids never name a group of others.
     """
+    with _small_batches(docs.sparkSession):
+        return _grouped(docs, like)
+
+
+def _grouped(docs: DataFrame, like: Similarity) -> DataFrame:
     spark = docs.sparkSession
     folder = new_run_dir(spark, "jaccard-join")
     sets = write_parquet(_sets(docs, like), f"{folder}/sets")
