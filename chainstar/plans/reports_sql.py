@@ -1,15 +1,14 @@
 """Reference SQL (DuckDB dialect) for the measures, audits and reports.
 
-Each constant is one complete statement over the five raw tables; tests run it
-in DuckDB and compare with the Spark job of the same name. Fact rows take
-their attributes from the dimension rows with their keys (NULL when none
-matches); sums skip NULLs and ratios with a zero or NULL part are 0.
+Each constant is one complete statement over the raw tables and the tables of the
+star: ``clean_*``, ``dedup_*``, ``typed_purchase_orders``, ``dim_*`` and
+``fact_supply_chain``. Fact rows take their attributes from the dimension rows with
+their keys (NULL when none matches); sums skip NULLs and ratios with a zero or NULL
+part are 0.
 """
 
 from __future__ import annotations
 
-from chainstar.plans.cleaning_sql import sk, with_steps
-
 FACT_WITH_ATTRIBUTES = """
     SELECT f.*, p.product_category, p.price_tier, p.margin_category,
            s.supplier_id, s.supplier_name, s.supplier_country, s.supplier_tier,
@@ -55,9 +54,15 @@ def status_expr(index: str) -> str:
             f"WHEN {index} >= 0.5 THEN '🔴 HIGH ALERT' END")
 
 
-def over_fact(final_select: str) -> str:
-    """Statement with the pipeline steps plus ``fx``, the fact with its attributes."""
-    return with_steps(f", fx AS ({FACT_WITH_ATTRIBUTES})\n{final_select}")
+def over_star(select: str) -> str:
+    """``select`` as a statement; it may begin with ``, name AS (...)`` to name parts of it."""
+    select = select.strip()
+    return f"WITH {select[1:].strip()}" if select.startswith(",") else select
+
+
+def over_fact(select: str) -> str:
+    """Statement over ``fx``, the fact with its attributes."""
+    return over_star(f", fx AS ({FACT_WITH_ATTRIBUTES})\n{select.strip()}")
 
 
 def _measures(names) -> str:
@@ -76,27 +81,14 @@ ON_TIME_DELIVERY_RATE_SQL = over_fact(f"SELECT {_measures(['on_time_delivery_rat
 LOGISTICS_DEFECT_RATE_SQL = over_fact(f"SELECT {_measures(['logistics_defect_rate'])} FROM fx")
 PERFECT_ORDER_RATE_SQL = over_fact(f"SELECT {_measures(['perfect_order_rate'])} FROM fx")
 
-SUPPLY_CHAIN_RISK_INDEX_SQL = with_steps(
+SUPPLY_CHAIN_RISK_INDEX_SQL = over_star(
     f"SELECT {RISK_INDEX_EXPR} AS supply_chain_risk_index FROM dim_suppliers")
-SUPPLY_CHAIN_SAFETY_STATUS_SQL = with_steps(
+SUPPLY_CHAIN_SAFETY_STATUS_SQL = over_star(
     f"SELECT {status_expr(RISK_INDEX_EXPR)} AS supply_chain_safety_status FROM dim_suppliers")
 
-FACT_ROW_COUNT_SQL = with_steps(
+FACT_ROW_COUNT_SQL = over_star(
     "SELECT CAST(count(*) AS BIGINT) AS fact_row_count FROM fact_supply_chain")
 
-ORPHAN_AUDIT_SQL = with_steps("""
-    SELECT
-      CAST(count(*) FILTER (WHERE NOT EXISTS (
-          SELECT 1 FROM dim_products d WHERE d.product_sk = f.product_sk)) AS BIGINT)
-          AS orphan_product_keys,
-      CAST(count(*) FILTER (WHERE NOT EXISTS (
-          SELECT 1 FROM dim_suppliers d WHERE d.supplier_sk = f.supplier_sk)) AS BIGINT)
-          AS orphan_supplier_keys,
-      CAST(count(*) FILTER (WHERE NOT EXISTS (
-          SELECT 1 FROM dim_date d WHERE d.date_sk = f.date_sk)) AS BIGINT)
-          AS orphan_date_keys
-    FROM fact_supply_chain f""")
-
 
 def _grain(name: str, table: str, keys: str) -> str:
     return f"""
@@ -107,7 +99,7 @@ def _grain(name: str, table: str, keys: str) -> str:
     FROM (SELECT {keys}, count(*) AS n FROM {table} GROUP BY {keys})"""
 
 
-GRAIN_AUDIT_SQL = with_steps(" UNION ALL ".join([
+GRAIN_AUDIT_SQL = over_star(" UNION ALL ".join([
     _grain("products", "products", "product_id"),
     _grain("suppliers", "suppliers", "supplier_id"),
     _grain("purchase_orders", "purchase_orders", "order_id"),
@@ -116,7 +108,7 @@ GRAIN_AUDIT_SQL = with_steps(" UNION ALL ".join([
     _grain("fact_supply_chain", "fact_supply_chain", "order_id"),
 ]))
 
-FACT_FANOUT_ORDERS_SQL = with_steps("""
+FACT_FANOUT_ORDERS_SQL = over_star("""
     SELECT order_id, incident_matches, snapshot_matches,
            CAST(greatest(incident_matches, 1) * greatest(snapshot_matches, 1) AS BIGINT)
                AS fact_rows
@@ -237,7 +229,7 @@ TOP_SUPPLIERS_BY_DEFECT_RATE_SQL = over_fact("""
             HAVING sum(quantity_ordered) >= 1000))
     WHERE defect_rank <= 10""")
 
-SUPPLIER_LEAD_TIME_RELIABILITY_SQL = with_steps("""
+SUPPLIER_LEAD_TIME_RELIABILITY_SQL = over_star("""
     SELECT s.supplier_id, CAST(count(f.actual_transit_duration_days) AS BIGINT) AS delivered_rows,
            avg(f.actual_transit_duration_days) AS mean_actual_transit_days,
            stddev_samp(f.actual_transit_duration_days) AS stddev_actual_transit_days,
@@ -247,7 +239,7 @@ SUPPLIER_LEAD_TIME_RELIABILITY_SQL = with_steps("""
     GROUP BY s.supplier_sk, s.supplier_id, s.lead_time_variance_days
     HAVING count(f.actual_transit_duration_days) > 0""")
 
-SUPPLIER_DELIVERY_DRIFT_SQL = with_steps("""
+SUPPLIER_DELIVERY_DRIFT_SQL = over_star("""
     , arrivals AS (
         SELECT supplier_id, year(order_date) AS y, quarter(order_date) AS q,
                count(*) AS n, count(*) FILTER (actual_delivery_date <= promised_delivery_date) AS punctual
@@ -267,14 +259,14 @@ SUPPLIER_DELIVERY_DRIFT_SQL = with_steps("""
            tier AS declared_tier, earned AS delivered_tier, tier <> earned AS tier_mismatch
     FROM rated""")
 
-COMBINE_EXTRACTS_SQL =with_steps("""
+COMBINE_EXTRACTS_SQL = over_star("""
     SELECT order_id, date_sk, quantity_ordered, CAST(NULL AS DECIMAL(18,4)) AS shipping_cost
     FROM fact_supply_chain WHERE year(date_sk) = 2023
     UNION ALL
     SELECT order_id, date_sk, quantity_ordered, shipping_cost
     FROM fact_supply_chain WHERE date_sk >= DATE '2024-01-01'""")
 
-OPEN_ORDER_BACKLOG_BY_SUPPLIER_SQL = with_steps("""
+OPEN_ORDER_BACKLOG_BY_SUPPLIER_SQL = over_star("""
     SELECT supplier_id, CAST(count(*) AS BIGINT) AS open_orders,
            CAST(sum(quantity_ordered) AS BIGINT) AS open_quantity,
            min(order_date) AS oldest_order_date
@@ -282,7 +274,7 @@ OPEN_ORDER_BACKLOG_BY_SUPPLIER_SQL = with_steps("""
     WHERE order_status NOT IN ('delivered', 'cancelled')
     GROUP BY supplier_id""")
 
-REORDER_ALERTS_SQL = with_steps("""
+REORDER_ALERTS_SQL = over_star("""
     SELECT l.product_id, l.d AS snapshot_date, l.available_stock, p.reorder_point,
            p.safety_stock_level, l.available_stock < p.safety_stock_level AS below_safety_stock
     FROM (SELECT product_id, CAST(substr(nullif(snapshot_date, ''), 1, 10) AS DATE) AS d,
@@ -304,67 +296,10 @@ BUILD_AGGREGATE_TABLE_SQL = over_fact(f"""
                 AS BIGINT) AS perfect_rows
     FROM fx GROUP BY financial_period_code, product_category, supplier_country""")
 
-SURROGATE_KEYS_SQL = with_steps(f"""
-    SELECT 'product' AS entity, product_id AS id, {sk('product_id')} AS sk FROM clean_products
-    UNION ALL
-    SELECT 'supplier', supplier_id, {sk('supplier_id')} FROM clean_suppliers""")
-
-TYPED_PRODUCTS_SQL = with_steps(f"""
-    SELECT {sk('product_id')} AS product_sk, product_id, product_name, product_category,
-           product_sub_category, brand_name, unit_cost, unit_price, reorder_point,
-           safety_stock_level, lead_time_days, is_perishable, storage_requirement, weight_kg,
-           dimensions_cm, {sk('supplier_id')} AS supplier_sk, supplier_id
-    FROM clean_products""")
-
-TYPED_SUPPLIERS_SQL = with_steps(f"""
-    SELECT {sk('supplier_id')} AS supplier_sk, supplier_id, supplier_name, supplier_category,
-           supplier_country, supplier_city, supplier_rating, contract_status, payment_terms,
-           risk_score, lead_time_variance_days, on_time_delivery_rate, minimum_order_quantity
-    FROM clean_suppliers""")
-
-FACT_FINANCIALS_SQL = with_steps("""
-    SELECT order_id, product_sk, cost_of_goods_sold, gross_expected_revenue,
-           gross_projected_profit
-    FROM (SELECT DISTINCT ON (order_id) * FROM fact_supply_chain)""")
-
-FACT_FULFILLMENT_SQL = with_steps("""
-    SELECT order_id, warehouse_backlog_volume, net_perfect_fulfillment_volume
-    FROM (SELECT DISTINCT ON (order_id) * FROM fact_supply_chain)""")
-
-FACT_LEAD_TIMES_SQL = with_steps("""
-    SELECT order_id, actual_transit_duration_days, contractual_transit_duration_days
-    FROM (SELECT DISTINCT ON (order_id) * FROM fact_supply_chain)""")
-
-FACT_FLAGS_SQL = with_steps("""
-    SELECT order_id, binary_is_on_time, binary_contains_damage, binary_customs_disrupted
-    FROM (SELECT DISTINCT ON (order_id) * FROM fact_supply_chain)""")
-
-FACT_INVENTORY_SNAPSHOT_SQL = with_steps("""
-    SELECT o.order_id, coalesce(inv.stock_on_hand, 0) AS snapshot_stock_on_hand,
-           coalesce(inv.stock_allocated, 0) AS snapshot_stock_allocated,
-           coalesce(inv.stock_in_transit, 0) AS snapshot_stock_in_transit,
-           coalesce(inv.maximum_capacity_stock, 0) AS snapshot_max_capacity,
-           CAST(coalesce(inv.days_of_supply_remaining, 0) AS DECIMAL(18,4))
-               AS snapshot_days_of_supply
-    FROM typed_purchase_orders o
-    LEFT JOIN clean_inventory_status inv
-      ON o.product_id = inv.product_id
-     AND o.order_date = CAST(substr(nullif(inv.snapshot_date, ''), 1, 10) AS DATE)""")
-
-FACT_INCIDENTS_SQL = with_steps("""
-    SELECT o.order_id, inc.incident_id,
-           CAST(coalesce(inc.financial_loss_amount, 0) AS DECIMAL(18,4))
-               AS disruption_financial_loss,
-           coalesce(inc.impact_level, 'no_incident') AS disruption_severity_index,
-           coalesce(inc.root_cause_category, 'compliant') AS disruption_root_cause
-    FROM typed_purchase_orders o
-    LEFT JOIN dedup_delivery_incidents inc ON o.order_id = inc.order_id""")
-
-ACTIVE_ORDERS_SQL = with_steps("""
+ACTIVE_ORDERS_SQL = over_star("""
     SELECT order_id, product_id, supplier_id, order_date, order_status
     FROM clean_purchase_orders WHERE order_status NOT IN ('delivered', 'cancelled')""")
 
-
 BRONZE_VENDOR_REVIEW_SQL = over_fact(f"""
     SELECT supplier_id, supplier_name, supplier_country, risk_category,
            CAST(count(*) AS BIGINT) AS fact_rows,
@@ -373,7 +308,7 @@ BRONZE_VENDOR_REVIEW_SQL = over_fact(f"""
     FROM fx WHERE supplier_id IS NOT NULL AND supplier_tier = 'Restricted Bronze Vendor'
     GROUP BY supplier_id, supplier_name, supplier_country, risk_category""")
 
-DAYS_OF_SUPPLY_SPREAD_SQL = with_steps("""
+DAYS_OF_SUPPLY_SPREAD_SQL = over_star("""
     SELECT product_id, CAST(count(*) AS BIGINT) AS snapshots,
            avg(CAST(days_of_supply_remaining AS DOUBLE)) AS mean_days_of_supply,
            stddev_samp(CAST(days_of_supply_remaining AS DOUBLE)) AS stddev_days_of_supply,
@@ -394,7 +329,7 @@ STAR_QUERY_SQL = over_fact(f"""
     WHERE calendar_year IN (2024, 2025) AND order_status IN ('delivered', 'in_transit')
     GROUP BY supplier_country, calendar_year""")
 
-STOCK_COVER_ALERTS_SQL = with_steps("""
+STOCK_COVER_ALERTS_SQL = over_star("""
     SELECT l.product_id, l.d AS snapshot_date, l.days_of_supply, p.lead_time_days,
            s.lead_time_variance_days AS supplier_variance_days,
            p.lead_time_days + coalesce(s.lead_time_variance_days, 0) AS reorder_days_needed
@@ -422,7 +357,7 @@ STORED_STAR_REPORT_SQL = over_fact(f"""
            {", ".join(f"{sql} AS {name}" for name, sql in MEASURE_EXPR.items() if name != "total_units_damaged")}
     FROM fx WHERE year(date_sk) = 2024 GROUP BY ALL""")
 
-SOURCING_CONCENTRATION_SQL = with_steps("""
+SOURCING_CONCENTRATION_SQL = over_star("""
     , bought AS (
         SELECT o.product_id, o.supplier_id, p.unit_price, s.risk_category, sum(o.quantity_ordered) AS units
         FROM typed_purchase_orders o JOIN clean_products p ON p.product_id = o.product_id

@@ -8,6 +8,8 @@ import math
 
 import duckdb
 
+from chainstar.jobs import cleaning, star
+
 RAW_TABLES = ("products", "suppliers", "purchase_orders", "inventory_status", "delivery_incidents")
 
 
@@ -18,6 +20,19 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def star_duck(spark, root: str) -> duckdb.DuckDBPyConnection:
+    """The raw tables and those of the star, as the library builds them."""
+    con = duck(root)
+    for module, names in (
+            (cleaning, ("clean_products", "clean_suppliers", "clean_purchase_orders", "clean_inventory_status",
+                        "dedup_delivery_incidents")),
+            (star, ("typed_purchase_orders", "dim_products", "dim_suppliers", "dim_date", "fact_supply_chain"))):
+        for name in names:
+            con.register(f"{name}_rows", getattr(module, name)(spark, root).toArrow())
+            con.execute(f"CREATE TABLE {name} AS SELECT * FROM {name}_rows")
+    return con
+
+
 def _norm(v):
     if v is None:
         return None

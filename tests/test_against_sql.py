@@ -2,7 +2,8 @@
 
 Pairs are discovered by name: a constant ``NAME_SQL`` in the SQL modules and a
 job ``name`` in the job modules. They run on the small copy of the tables with
-NULLs, repeated rows and repeated keys, and the core chain also at sf0.01.
+NULLs, repeated rows and repeated keys, and some also at sf0.01. The statements read
+the cleaned tables and the star, which other tests compare with plain Python.
 """
 
 import os
@@ -10,12 +11,12 @@ import os
 import pytest
 
 from chainstar.jobs import analytics, cleaning, reports, star, storage
-from chainstar.plans import cleaning_sql, reports_sql, storage_sql
+from chainstar.plans import reports_sql, storage_sql
 
-from tests.oracle import assert_same_rows, duck
+from tests.oracle import assert_same_rows, star_duck
 
 JOB_MODULES = (cleaning, star, reports, storage, analytics)
-SQL_MODULES = (cleaning_sql, reports_sql, storage_sql)
+SQL_MODULES = (reports_sql, storage_sql)
 
 
 def _pairs():
@@ -33,17 +34,21 @@ def _pairs():
 
 
 PAIRS = _pairs()
-CORE = ("clean_purchase_orders", "clean_inventory_status", "fact_supply_chain", "dim_date",
-        "sliced_kpis", "monthly_kpi_trend", "orphan_audit", "grain_audit")
+CORE = ("sliced_kpis", "monthly_kpi_trend", "grain_audit")
 
 
 def test_pairs_discovered():
-    assert len(PAIRS) >= 70
+    assert len(PAIRS) >= 45
 
 
 @pytest.fixture(scope="module")
-def odd_duck(odd):
-    return duck(odd)
+def odd_duck(spark, odd):
+    return star_duck(spark, odd)
+
+
+@pytest.fixture(scope="module")
+def sf001_duck(spark, sf001):
+    return star_duck(spark, sf001)
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
@@ -53,9 +58,9 @@ def test_odd_rows(spark, odd, odd_duck, name):
 
 
 @pytest.mark.parametrize("name", CORE)
-def test_sf001(spark, sf001, name):
+def test_sf001(spark, sf001, sf001_duck, name):
     fn, sql = PAIRS[name]
-    assert_same_rows(fn(spark, sf001), duck(sf001), sql)
+    assert_same_rows(fn(spark, sf001), sf001_duck, sql)
 
 
 def test_data_dir_layout(data_dir):

@@ -16,7 +16,7 @@ from chainstar.plans.reports_sql import over_fact, MEASURE_EXPR
 from chainstar.plans.star import build_star
 from chainstar.sources.raw import load_sources
 
-from tests.oracle import assert_same_rows, duck
+from tests.oracle import assert_same_rows, star_duck
 
 
 def test_late_delivery_model_ranks_held_out_orders(spark, sf001):
@@ -67,7 +67,7 @@ def test_star_query_against_sql(spark, odd):
         by=["supplier_country", "calendar_year"],
         where={"order_status": ["delivered", "in_transit"], "calendar_year": [2024, 2025],
                "price_tier": ["Mid-Range Tier", "Premium Tier"]})
-    assert_same_rows(got, duck(odd), STAR_QUERY_SQL)
+    assert_same_rows(got, star_duck(spark, odd), STAR_QUERY_SQL)
 
 
 def test_unknown_measure_is_rejected(spark, odd):
