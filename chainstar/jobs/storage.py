@@ -9,8 +9,8 @@ from chainstar.operators import audits
 from chainstar.operators import dimensions as dims
 from chainstar.plans import aggregates, pipeline, reports
 from chainstar.plans.cleaning import clean_all
-from chainstar.plans.star import build_star, fact_from_sources
-from chainstar.sources import layout
+from chainstar.plans.star import build_star, fact_from_sources, typed_orders_with_prices
+from chainstar.sources import layout, lookups
 from chainstar.sources.publish import publish, register_views
 from chainstar.sources.raw import load_sources
 from chainstar.sources.storage import new_run_dir
@@ -107,3 +107,18 @@ def star_query_from_aggregates(spark: SparkSession, root: str) -> DataFrame:
                             F.col(measure).alias("value"), F.lit(source).alias("answered_from"))
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def lookup_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Store the typed orders once and find those of the last order, product and supplier
+    id and of the latest day in it."""
+    columns = ("order_id", "product_id", "supplier_id", "order_date", "quantity_ordered", "order_status")
+    orders = typed_orders_with_prices(load_sources(spark, root)).select(*columns)
+    stored = lookups.store_for_lookups(orders, new_run_dir(spark, "order-lookups"))
+    keys = {"order": "order_id", "product": "product_id", "supplier": "supplier_id", "date": "order_date"}
+    last = stored.agg(*(F.max(c).alias(c) for c in keys.values())).first()
+    out = None
+    for name, column in keys.items():
+        rows = lookups.lookup(stored, column, last[column]).select(F.lit(name).alias("lookup"), *columns)
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -13,7 +13,14 @@ from chainstar.functions.dates import date_from_text
 from chainstar.operators import audits
 from chainstar.operators.dimensions import calendar
 from chainstar.plans import reports
-from chainstar.plans.cleaning import Cleaned, clean_all
+from chainstar.plans.cleaning import (
+    Cleaned,
+    clean_inventory,
+    clean_orders,
+    clean_products,
+    clean_suppliers,
+    dedup,
+)
 from chainstar.plans.star import Star, fact_from_sources, fact_row_count, star_from_clean
 from chainstar.sources import layout
 from chainstar.sources.raw import Sources
@@ -60,23 +67,26 @@ def build_star_schema(spark: SparkSession, sources: Sources, out_root: str) -> S
     stored sorted by order id for the fact's incident lookups.
     """
     snapshot_tables(sources, f"{out_root}/snapshots").collect()
-    cleaned = clean_all(sources)
+    # Orders and stock are checked against the stored products and suppliers, so
+    # these are deduplicated once.
+    products = write_parquet(clean_products(sources.products), f"{out_root}/clean_products")
+    suppliers = write_parquet(clean_suppliers(sources.suppliers), f"{out_root}/clean_suppliers")
     stored = {
-        "clean_products": write_parquet(cleaned.products, f"{out_root}/clean_products"),
-        "clean_suppliers": write_parquet(cleaned.suppliers, f"{out_root}/clean_suppliers"),
+        "clean_products": products,
+        "clean_suppliers": suppliers,
         # Orders and stock by month, sorted by their lookup keys; incidents
         # sorted by order id: date and key lookups skip folders and row groups.
         "clean_purchase_orders": layout.write_layout(
-            cleaned.orders, f"{out_root}/clean_purchase_orders",
+            clean_orders(sources.purchase_orders, products, suppliers), f"{out_root}/clean_purchase_orders",
             sort=("product_id", "supplier_id", "order_id"), date_col="order_date",
         ).drop(layout.PERIOD),
         "clean_inventory_status": layout.write_layout(
-            cleaned.inventory, f"{out_root}/clean_inventory_status",
+            clean_inventory(sources.inventory_status, products), f"{out_root}/clean_inventory_status",
             sort=("product_id", "snapshot_date"), date_col=date_from_text("snapshot_date"),
         ).drop(layout.PERIOD),
     }
-    incidents = layout.write_sorted(cleaned.incidents, f"{out_root}/dedup_delivery_incidents",
-                                    sort=("order_id",))
+    incidents = layout.write_sorted(dedup(sources, "delivery_incidents"),
+                                    f"{out_root}/dedup_delivery_incidents", sort=("order_id",))
     cleaned_stored = Cleaned(products=stored["clean_products"],
                              suppliers=stored["clean_suppliers"],
                              orders=stored["clean_purchase_orders"],

@@ -76,7 +76,11 @@ def overwrite_months(spark: SparkSession, rows: DataFrame, path: str,
     """
     staged = f"{new_run_dir(spark, 'changed-months')}/rows"
     rows.write.partitionBy(PERIOD).parquet(staged)
-    rows = read_layout(spark, staged, rows.schema)
+    replace_months(spark, read_layout(spark, staged, rows.schema), path, months)
+
+
+def replace_months(spark: SparkSession, rows: DataFrame, path: str, months: Sequence[str]) -> None:
+    """As ``overwrite_months``, for ``rows`` that are already stored elsewhere."""
     present = {r[0] for r in rows.select(PERIOD).distinct().collect()}
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PERIOD).parquet(path))
