@@ -18,6 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from chainstar.llm.texts import frees_memory
 from chainstar.llm.units import Recent, UnitEncoder
 
 WORD = regex.compile(
@@ -175,6 +176,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_file(tokenizer))
 
+    @frees_memory
     def run(batches):
         codec = codec_from_json(shared.value)
         try:
@@ -201,6 +203,7 @@ def decode_texts(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id, ids, text`` for every row of ``encoded(doc_id, ids)``; NULL ids give ''."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_file(tokenizer))
 
+    @frees_memory
     def run(batches):
         codec = texts_from_json(shared.value)
         for batch in batches:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainstar.llm.texts import pieces, shingles, words
+from chainstar.llm.texts import frees_memory, pieces, shingles, words
 
 SMALLEST = 16
 FUNCTIONS = 64
@@ -158,6 +158,7 @@ def find_items(docs: DataFrame, items: DataFrame, share: float = 0.8, size: int
 
 
 def _search(shared):
+    @frees_memory
     def run(batches):
         for batch, (names, index) in ((b, i) for b in batches for i in shared.value):
             found = list(index.matches(batch.column("text")))
@@ -174,6 +175,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, share: float = 0.8, siz
                       block: int = 20_000) -> DataFrame:
     """``docs`` without the rows in which ``find_items`` finds an item; no row moves."""
     def clean(shared):
+        @frees_memory
         def run(batches):
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainstar.llm.graph import components
-from chainstar.llm.texts import mix, pieces, shingles, words
+from chainstar.llm.texts import frees_memory, mix, pieces, shingles, words
 from chainstar.sources.storage import new_run_dir, write_parquet
 
 LANES = 32
@@ -167,6 +167,7 @@ def _sets(docs: DataFrame, like: Similarity) -> DataFrame:
     ``row`` numbers the rows. Of equal sets met by one task only the first keeps
     its ``hashes``; they are NULL in the others.
     """
+    @frees_memory
     def run(batches):
         seen = set()
         for batch in batches:
@@ -197,6 +198,7 @@ def _sets(docs: DataFrame, like: Similarity) -> DataFrame:
 
 def _bitmaps(sets: DataFrame) -> DataFrame:
     """``row, node, n`` and the bitmap of all stored shingle sets."""
+    @frees_memory
     def run(batches):
         for batch in batches:
             bits = [parity(unpacked(memoryview(own.as_buffer()))) for own in batch.column("hashes")]
@@ -210,6 +212,7 @@ def _bitmaps(sets: DataFrame) -> DataFrame:
 
 def _keys(sets: DataFrame, like: Similarity) -> DataFrame:
     """``key, node`` rows of all stored shingle sets."""
+    @frees_memory
     def run(batches):
         bands, keys, nodes, held = like.bands(), [], [], 0
 
@@ -234,6 +237,7 @@ def _keys(sets: DataFrame, like: Similarity) -> DataFrame:
 
 def _shared_parts(keys: DataFrame) -> DataFrame:
     """``key, first, node``: texts that share a part with ``first``, the smallest id there."""
+    @frees_memory
     def run(batches):
         last_key = last_first = last_node = None
         for batch in batches:
@@ -292,6 +296,7 @@ def _linked(close: DataFrame, sets: DataFrame, like: Similarity, path: str) -> D
     Only the sets of these pairs move. Those of the ``a`` side are stored first,
     so that Spark can split the join at a text that very many are compared with.
     """
+    @frees_memory
     def decide(batches):
         for batch in batches:
             keep = []

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainstar.llm.samples import per_class
-from chainstar.llm.texts import Piece, mix, pieces, words
+from chainstar.llm.texts import Piece, frees_memory, mix, pieces, words
 
 BUCKETS = 1 << 18
 FOLDS = 5
@@ -184,6 +184,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Quali
               .groupBy("doc_id").agg(F.min("quality").cast("int").alias("good")))
     chosen = per_class(marked, "good", sample)
 
+    @frees_memory
     def run(batches):
         for batch in batches:
             rows = []
@@ -213,6 +214,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     fields = [f for f in docs.schema.fields if f.name.lower() != "score"]
     names = [f.name for f in fields]
 
+    @frees_memory
     def run(batches):
         own = shared.value
         for batch in batches:

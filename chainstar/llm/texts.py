@@ -9,7 +9,9 @@ of an Arrow batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +37,24 @@ def mix(h: np.ndarray, salt: int = 0) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def frees_memory(run: Callable) -> Callable:
+    """Make a ``mapInArrow`` function give freed memory back to the system when it ends.
+
+    Spark keeps its Python workers for later tasks. Arrow and the C library would hold
+    what a task has freed, in every idle worker of an executor.
+    """
+    @functools.wraps(run)
+    def tidy(batches):
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+    return tidy
+
+
 def _powers(n: int) -> np.ndarray:
     out = np.full(n, _STEP, np.uint64)
     out[:1] = 1
