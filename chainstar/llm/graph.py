@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainstar.sources.storage import new_run_dir, write_parquet
+from chainstar.sources.storage import new_run_dir, remove_own_dir, write_parquet
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -35,6 +35,7 @@ def components(links: DataFrame) -> DataFrame:
                  .union(lowest.select("a", F.col("m").alias("b")))).distinct()
         turn += 1
         edges = write_parquet(small, f"{folder}/{turn}")
+        remove_own_dir(spark, f"{folder}/{turn - 1}")
         state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if state == seen or not state[0]:
             break

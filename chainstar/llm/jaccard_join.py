@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from chainstar.llm.graph import components
 from chainstar.llm.texts import frees_memory, mix, pieces, shingles, words
-from chainstar.sources.storage import new_run_dir, write_parquet
+from chainstar.sources.storage import new_run_dir, remove_own_dir, write_parquet
 
 LANES = 32
 BATCH_BYTES = 4 << 20
@@ -313,8 +313,10 @@ def _linked(close: DataFrame, sets: DataFrame, like: Similarity, path: str) -> D
         stored.select(F.col("row").alias("a_row"), F.col("hashes").alias("x"))
         .join(close.select("a_row").distinct(), "a_row", "left_semi"), f"{path}-heads")
     others = close.join(stored.select(F.col("row").alias("b_row"), F.col("hashes").alias("y")), "b_row")
-    return write_parquet(others.join(heads, "a_row").select("a", "b", "x", "y")
-                         .mapInArrow(decide, "a long, b long"), path)
+    found = write_parquet(others.join(heads, "a_row").select("a", "b", "x", "y")
+                          .mapInArrow(decide, "a long, b long"), path)
+    remove_own_dir(sets.sparkSession, f"{path}-heads")
+    return found
 
 
 @contextmanager
@@ -359,7 +361,9 @@ def _grouped(docs: DataFrame, like: Similarity) -> DataFrame:
 
     def link(pairs, name):
         close = write_parquet(_close(pairs, marks, like), f"{folder}/{name}-close")
-        return _linked(close, sets, like, f"{folder}/{name}")
+        found = _linked(close, sets, like, f"{folder}/{name}")
+        remove_own_dir(spark, f"{folder}/{name}-close")
+        return found
 
     nearest = (shared.groupBy("node").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
                .select(F.col("first").alias("a"), F.col("node").alias("b")))
@@ -369,6 +373,7 @@ def _grouped(docs: DataFrame, like: Similarity) -> DataFrame:
     roots = write_parquet(components(links), f"{folder}/joined-roots")
     close = write_parquet(_close(_leaders(parts, shared, roots), marks, like), f"{folder}/leaders-close")
     best = write_parquet(_closest(close, roots), f"{folder}/closest-close")
+    remove_own_dir(spark, f"{folder}/leaders-close")
     if not best.isEmpty():
         links = links.union(_linked(best, sets, like, f"{folder}/closest"))
         roots = write_parquet(components(links), f"{folder}/closest-roots")
