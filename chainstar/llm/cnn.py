@@ -8,6 +8,9 @@ receives a gradient, which keeps a step cheap.
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Iterable
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -86,8 +89,9 @@ class SequenceCNN:
             grads[f"w{w}"] = np.einsum("rf,rfk->kf", own, seen)
             grads[f"b{w}"] = own.sum(0)
             deep = (own[:, :, None] * self.layers[f"w{w}"].T[None]).reshape(-1, w, self.size)
-            symbols = x[rows[:, :, None], best[:, :, None] + np.arange(w)].reshape(-1, w)
-            np.add.at(grads["embed"], symbols, deep)
+            symbols = x[rows[:, :, None], best[:, :, None] + np.arange(w)].reshape(-1, w).astype(np.intp)
+            places = symbols[:, :, None] * self.size + np.arange(self.size)
+            np.add.at(grads["embed"].reshape(-1), places.ravel(), deep.ravel())
         return grads
 
     def fit(self, x: np.ndarray, target: np.ndarray, steps: int = 600, batch: int = 64,
@@ -95,10 +99,21 @@ class SequenceCNN:
         """Train on rows ``x`` with class numbers ``target``; classes are drawn evenly."""
         draw = np.random.default_rng(seed)
         groups = [np.flatnonzero(target == c) for c in np.unique(target)]
+        return self._descend(x, target, (np.concatenate([draw.choice(g, max(1, batch // len(groups))) for g in groups])
+                                         for _ in range(steps)), steps, rate)
+
+    def go_over(self, x: np.ndarray, target: np.ndarray, batch: int = 256, rate: float = 0.002,
+                seed: int = 6) -> SequenceCNN:
+        """Train further on every row once, in a shuffled order."""
+        order = np.random.default_rng(seed).permutation(len(x))
+        steps = -(-len(x) // batch)
+        return self._descend(x, target, (order[i * batch:(i + 1) * batch] for i in range(steps)), steps, rate)
+
+    def _descend(self, x: np.ndarray, target: np.ndarray, batches: Iterable[np.ndarray], steps: int,
+                 rate: float) -> SequenceCNN:
         mean = {k: np.zeros_like(v) for k, v in self.layers.items()}
         square = {k: np.zeros_like(v) for k, v in self.layers.items()}
-        for step in range(1, steps + 1):
-            rows = np.concatenate([draw.choice(g, max(1, batch // len(groups))) for g in groups])
+        for step, rows in enumerate(batches, 1):
             pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
             for k, g in self._gradients(x[rows], target[rows]).items():
                 mean[k] = 0.9 * mean[k] + 0.1 * g
@@ -106,3 +121,16 @@ class SequenceCNN:
                 self.layers[k] -= (pace * (mean[k] / (1 - 0.9**step))
                                    / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
         return self
+
+    def weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([v.ravel() for v in self.layers.values()])
+
+    def with_weights(self, weights: np.ndarray) -> SequenceCNN:
+        """A network of this shape with other ``weights``."""
+        other, at = copy.copy(self), 0
+        other.layers = {}
+        for k, v in self.layers.items():
+            other.layers[k] = np.asarray(weights[at:at + v.size], np.float32).reshape(v.shape).copy()
+            at += v.size
+        return other
