@@ -11,9 +11,10 @@ from chainstar.jobs import reports, star
 from chainstar.operators.dedup import keep_first
 from chainstar.plans.pipeline import open_star, store_star
 from chainstar.plans.reports import delivery_by_quarter_and_tier
-from chainstar.plans.star import build_star
+from chainstar.plans.star import build_star, fact_from_sources
 from chainstar.sources import layout
-from chainstar.sources.raw import load_sources, read_raw
+from chainstar.sources.raw import Sources, load_sources, read_raw
+from chainstar.sources.schemas import RAW_SCHEMAS
 from chainstar.sources.storage import new_run_dir
 
 
@@ -137,3 +138,12 @@ def test_opened_star_reads_only_the_reported_year(spark, odd):
     assert sorted(map(str, report.collect())) == sorted(map(str, delivery_by_quarter_and_tier(built).collect()))
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*year\(.*financial_period_code", plan)
+
+
+def test_joins_do_not_move_hashed_keys(spark):
+    rows = {name: spark.createDataFrame([[1 if f.name == "ingest_seq" else None for f in schema]], schema)
+            for name, schema in RAW_SCHEMAS.items()}
+    lines = fact_from_sources(Sources(**rows))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    last_join = next(i for i, line in enumerate(lines) if "Join " in line)
+    assert any("AS product_sk" in line for line in lines[:last_join])
+    assert not any("product_sk" in line or "cost_of_goods_sold" in line for line in lines[last_join:])
