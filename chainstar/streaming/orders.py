@@ -30,9 +30,10 @@ def stored_fact_inputs(statics: Sources, folder: str) -> FactInputs:
     """Clean the static tables once and store them, so batches only read them.
     A restarted stream finds them stored (committed writes only) and reuses them."""
     inputs = fact_inputs(statics)
-    names = ("product_prices", "dedup_suppliers", "clean_inventory", "dedup_incidents")
+    names = ("product_lookup", "dedup_suppliers", "dedup_incidents")
     stored = {name: snapshot(getattr(inputs, name), f"{folder}/{name}") for name in names}
-    return FactInputs(**stored, raw_products=statics.products, raw_suppliers=statics.suppliers)
+    return FactInputs(**stored, raw_products=statics.products, raw_suppliers=statics.suppliers,
+                      stored=True)
 
 
 def order_stream(spark: SparkSession, orders_dir: str, files_per_batch: int = 1) -> DataFrame:

@@ -11,7 +11,7 @@ from chainstar.jobs import reports, star
 from chainstar.operators.dedup import keep_first
 from chainstar.plans.pipeline import open_star, store_star
 from chainstar.plans.reports import delivery_by_quarter_and_tier
-from chainstar.plans.star import build_star, fact_from_sources
+from chainstar.plans.star import arrange_fact, build_star, fact_from_sources, fact_inputs, lines_from_sources
 from chainstar.sources import layout
 from chainstar.sources.raw import Sources, load_sources, read_raw
 from chainstar.sources.schemas import RAW_SCHEMAS
@@ -147,3 +147,22 @@ def test_joins_do_not_move_hashed_keys(spark):
     last_join = next(i for i, line in enumerate(lines) if "Join " in line)
     assert any("AS product_sk" in line for line in lines[:last_join])
     assert not any("product_sk" in line or "cost_of_goods_sold" in line for line in lines[last_join:])
+
+
+def empty_sources(spark):
+    return Sources(**{name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()})
+
+
+def test_storing_the_fact_does_not_move_hashed_keys(spark):
+    lines = arrange_fact(lines_from_sources(empty_sources(spark)))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    moved = next(i for i, line in enumerate(lines) if "RepartitionByExpression" in line)
+    assert any("AS product_sk" in line for line in lines[:moved])
+    assert not any("AS product_sk" in line or "AS cost_of_goods_sold" in line for line in lines[moved:])
+
+
+def test_orders_meet_products_and_stock_in_one_join(spark, odd):
+    """A product's prices and its whole stock come with one lookup row per product id."""
+    lookup = fact_inputs(load_sources(spark, odd)).product_lookup
+    ids = [r[0] for r in lookup.select("product_id").collect()]
+    assert len(ids) == len(set(ids)) > 0
+    assert dict(lookup.dtypes)["_stock"].startswith("map<date,array<struct<")
