@@ -73,3 +73,10 @@ def test_star_query_against_sql(spark, odd):
 def test_unknown_measure_is_rejected(spark, odd):
     with pytest.raises(KeyError):
         reports.star_query(build_star(load_sources(spark, odd)), ["no_such_measure"])
+
+
+def test_training_parts_have_a_bounded_number_of_rows(spark):
+    from chainstar.plans.models import in_even_parts
+    parts = in_even_parts(spark.range(10_000).coalesce(1), rows=1_000)
+    sizes = [r[1] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) <= 1_100
