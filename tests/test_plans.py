@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from chainstar.jobs import reports, star
 from chainstar.operators.dedup import keep_first
+from chainstar.operators.fact import product_lookup
 from chainstar.plans.pipeline import open_star, store_star
 from chainstar.plans.reports import delivery_by_quarter_and_tier
-from chainstar.plans.star import arrange_fact, build_star, fact_from_sources, fact_inputs, lines_from_sources
+from chainstar.plans.star import Star, arrange_fact, build_star, fact_from_sources, lines_from_sources
 from chainstar.sources import layout
 from chainstar.sources.raw import Sources, load_sources, read_raw
 from chainstar.sources.schemas import RAW_SCHEMAS
@@ -160,9 +161,22 @@ def test_storing_the_fact_does_not_move_hashed_keys(spark):
     assert not any("AS product_sk" in line or "AS cost_of_goods_sold" in line for line in lines[moved:])
 
 
-def test_orders_meet_products_and_stock_in_one_join(spark, odd):
+def test_orders_meet_products_and_stock_in_one_join(spark):
     """A product's prices and its whole stock come with one lookup row per product id."""
-    lookup = fact_inputs(load_sources(spark, odd)).product_lookup
-    ids = [r[0] for r in lookup.select("product_id").collect()]
-    assert len(ids) == len(set(ids)) > 0
-    assert dict(lookup.dtypes)["_stock"].startswith("map<date,array<struct<")
+    prices = spark.createDataFrame([("a", 1, 2), ("b", 3, 4)], "product_id string, _unit_cost int, _unit_price int")
+    stock = spark.createDataFrame(
+        [("a", "2024-01-01", 5), ("a", "2024-01-01 08:00", 6), ("a", "2024-01-02", 7), ("c", "2024-01-01", 8), (None, "2024-01-01", 9)],
+        "product_id string, snapshot_date string, stock_on_hand int").selectExpr(
+        "*", "0 stock_allocated", "0 stock_in_transit", "0 maximum_capacity_stock", "0 days_of_supply_remaining")
+    got = {r.product_id: (r._unit_price, sorted(sorted(s.stock_on_hand for s in day) for day in (r._stock or {}).values()))
+           for r in product_lookup(prices, stock).collect()}
+    assert got == {"a": (2, [[5, 6], [7]]), "b": (4, []), "c": (None, [[8]])}
+
+
+def test_a_star_is_stored_from_its_unfinished_rows(spark):
+    def unused():
+        raise AssertionError("the finished fact would move its hashed keys")
+    built, path = build_star(empty_sources(spark)), new_run_dir(spark, "unfinished")
+    store_star(Star(fact=unused, fact_lines=built.fact_lines, dim_products=built.dim_products,
+                    dim_suppliers=built.dim_suppliers, dim_date=None), path)
+    assert spark.read.parquet(f"{path}/dim_products").count() == 0
