@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: str = "ingest_seq") -> DataFrame:
-    """Keep, per key value, the row with the smallest ``order``.
+def keep_first(df: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Keep, per key value, the row with the smallest ``order`` (the load position if none is named).
 
     Keys compare as stored (no trimming or case folding) and NULL keys form one
     group, like SQL GROUP BY. Rows tied on ``order`` are exact copies, so the
@@ -20,7 +20,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str = "ingest_seq") ->
     key. A key holding a third of the table costs one row per map task in the
     exchange, never a third of the table in one reducer.
     """
-    return _keep_one(df, keys, F.col(order).asc())
+    return _keep_one(df, keys, *(F.col(c).asc() for c in order or ("ingest_seq",)))
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: str = "ingest_seq") -> DataFrame:
@@ -28,8 +28,8 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: str = "ingest_seq") ->
     return _keep_one(df, keys, F.col(order).desc())
 
 
-def _keep_one(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(order)
+def _keep_one(df: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn("_first_rank", F.row_number().over(w))
               .filter(F.col("_first_rank") == 1)
               .drop("_first_rank"))

@@ -11,6 +11,8 @@ resumes with the first uncommitted batch.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as the partition of ``batch_id`` (replacing a failed attempt)."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH).parquet(path))
+       .partitionBy(BATCH).parquet(path, compression="zstd"))
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -49,9 +51,8 @@ def read_before(spark: SparkSession, path: str, batch_id: int, schema=None) -> D
 class FirstLoaded:
     """Keeps, across a whole stream, only the first-loaded row of each key.
 
-    Within a batch the smallest ``order`` wins (the first-row window); a key
-    seen in any earlier batch is dropped by an anti join against the stored
-    seen-keys table. NULL keys are one key, as in the batch deduplication.
+    Within a batch the smallest ``order`` wins; a key seen in any earlier batch
+    wins over the whole batch. NULL keys are one key, as in the batch deduplication.
     """
 
     def __init__(self, state_path: str, keys: Sequence[str], order: str = "ingest_seq"):
@@ -65,29 +66,23 @@ class FirstLoaded:
         The stored keys grow with the whole stream while a batch is small, so
         the history is only scanned: a semi join keeps the stored keys that
         occur in this batch (the batch's keys are the build side, broadcast
-        when measured small), and the batch drops exactly those keys.
+        when measured small). These keys then take part in the batch's own
+        deduplication, ahead of all its rows. So the batch moves once, and the
+        result stays partitioned by the keys for a join that follows.
         """
-        spark = batch.sparkSession
-        first = keep_first(batch, self.keys, self.order)
         key_schema = batch.select(*self.keys).schema.add(BATCH, T.LongType())
-        seen = read_before(spark, self.state_path, batch_id, key_schema)
+        seen = read_before(batch.sparkSession, self.state_path, batch_id, key_schema)
         if seen is None:
-            return first
-        seen = seen.select(*[F.col(k).alias(f"_seen_{k}") for k in self.keys])
-        batch_keys = first.select(*[F.col(k).alias(f"_batch_{k}") for k in self.keys])
-        hit = None
-        for k in self.keys:
-            c = seen[f"_seen_{k}"].eqNullSafe(batch_keys[f"_batch_{k}"])
-            hit = c if hit is None else hit & c
-        already = seen.join(batch_keys, hit, "left_semi")
-        drop = None
-        for k in self.keys:
-            c = first[k].eqNullSafe(already[f"_seen_{k}"])
-            drop = c if drop is None else drop & c
-        return first.join(already, drop, "left_anti")
-
-    def remember(self, new_rows: DataFrame, batch_id: int) -> None:
-        write_batch(new_rows.select(*self.keys), self.state_path, batch_id)
+            return keep_first(batch, self.keys, self.order)
+        batch_keys = batch.select(*[F.col(k).alias(f"_batch_{k}") for k in self.keys])
+        hit = functools.reduce(operator.and_, (seen[k].eqNullSafe(batch_keys[f"_batch_{k}"]) for k in self.keys))
+        already = seen.join(batch_keys, hit, "left_semi").select(*self.keys, F.lit(False).alias("_new"))
+        rows = batch.withColumn("_new", F.lit(True)).unionByName(already, allowMissingColumns=True)
+        return keep_first(rows, self.keys, "_new", self.order).filter("_new").drop("_new")
+
+    def remember(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the keys of a batch: those of its new rows, or simply of all its rows."""
+        write_batch(rows.select(*self.keys), self.state_path, batch_id)
 
 
 class VersionedTotals:

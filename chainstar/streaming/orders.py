@@ -57,12 +57,8 @@ def start_order_fact_stream(spark: SparkSession, orders_dir: str, statics: Sourc
     first_loaded = FirstLoaded(f"{work_dir}/seen_orders", ["order_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = first_loaded.new_rows(batch, batch_id).persist()
-        try:
-            write_batch(fact_from_parts(new, inputs), f"{work_dir}/fact", batch_id)
-            first_loaded.remember(new, batch_id)
-        finally:
-            new.unpersist()
+        write_batch(fact_from_parts(first_loaded.new_rows(batch, batch_id), inputs), f"{work_dir}/fact", batch_id)
+        first_loaded.remember(batch, batch_id)
 
     return start_batches(order_stream(spark, orders_dir, files_per_batch), process,
                   f"{work_dir}/checkpoint", available_now)

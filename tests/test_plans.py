@@ -17,6 +17,7 @@ from chainstar.sources import layout
 from chainstar.sources.raw import Sources, load_sources, read_raw
 from chainstar.sources.schemas import RAW_SCHEMAS
 from chainstar.sources.storage import new_run_dir
+from chainstar.streaming.incremental import FirstLoaded
 
 
 def plan(df, mode="formatted"):
@@ -43,11 +44,11 @@ def test_no_python_evaluation(spark, sf001, name):
         assert node not in text
 
 
-def physical_nodes(df):
+def physical_nodes(df, exchanges=False):
     """All nodes of the initial physical plan (before adaptive re-planning)."""
     root = df._jdf.queryExecution().executedPlan()
     if root.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
-        root = root.inputPlan()
+        root = root.initialPlan() if exchanges else root.inputPlan()
     nodes, stack = [], [root]
     while stack:
         node = stack.pop()
@@ -57,6 +58,12 @@ def physical_nodes(df):
     return nodes
 
 
+def exchanges_of(df, column):
+    """Shuffles that move ``column``."""
+    return [n for n in physical_nodes(df, exchanges=True) if n.getClass().getSimpleName() == "ShuffleExchangeExec"
+            and column in n.output().toString()]
+
+
 def unbounded_global_windows(df):
     """Windows without a partition key whose input is not a bounded top-k."""
     out = []
@@ -90,6 +97,16 @@ def test_first_row_is_limited_before_the_shuffle(spark, sf001):
     assert re.search(r"row_number\(\), 1, Final", text)
 
 
+def test_stream_moves_a_batch_once_for_its_keys(spark, sf001):
+    orders = read_raw(spark, sf001, "purchase_orders")
+    first_loaded = FirstLoaded(new_run_dir(spark, "test_seen"), ["order_id"])
+    first_loaded.remember(orders.where("ingest_seq % 7 = 0"), 0)
+    new = first_loaded.new_rows(orders, 1)
+    incidents = read_raw(spark, sf001, "delivery_incidents").select(F.col("order_id").alias("_id")).distinct()
+    joined = new.join(incidents.hint("merge"), new["order_id"] == F.col("_id"), "left")
+    assert len(exchanges_of(joined, "carrier_name")) == 1
+
+
 def test_fact_reads_only_needed_product_columns(spark, sf001):
     text = plan(star.fact(spark, sf001))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
