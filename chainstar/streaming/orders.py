@@ -86,12 +86,8 @@ def start_daily_kpi_stream(spark: SparkSession, orders_dir: str, statics: Source
     totals = VersionedTotals(f"{work_dir}/daily", ["date_sk"], DAILY_SUMS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = first_loaded.new_rows(batch, batch_id).persist()
-        try:
-            totals.apply(daily_totals(fact_from_parts(new, inputs)), batch_id)
-            first_loaded.remember(new, batch_id)
-        finally:
-            new.unpersist()
+        totals.apply(daily_totals(fact_from_parts(first_loaded.new_rows(batch, batch_id), inputs)), batch_id)
+        first_loaded.remember(batch, batch_id)
 
     return start_batches(order_stream(spark, orders_dir, files_per_batch), process,
                   f"{work_dir}/checkpoint", available_now)
