@@ -107,6 +107,12 @@ def test_stream_moves_a_batch_once_for_its_keys(spark, sf001):
     assert len(exchanges_of(joined, "carrier_name")) == 1
 
 
+def test_month_rebuild_moves_other_months_by_key_only(spark, sf001):
+    text = plan(lines_from_sources(load_sources(spark, sf001), ["2025-12"]), "extended")
+    physical = text[text.index("== Physical Plan =="):]
+    assert re.search(r"CASE WHEN \(?substring\(order_date#\d+, 1, 7\) = 2025-12\)? THEN carrier_name", physical)
+
+
 def test_fact_reads_only_needed_product_columns(spark, sf001):
     text = plan(star.fact(spark, sf001))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", text)
