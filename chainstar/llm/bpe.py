@@ -82,7 +82,7 @@ class BytePairCodec(TokenTexts):
         self._lengths = self.sizes.tolist()
         self._fits = Recent(lambda pair: self._follows(*divmod(pair, len(self._made))), _PAIRS)
         self._words = Recent(self.encode_word, _WORDS)
-        self._units = UnitEncoder(self._encode_part, special, UNIT_MEMORY)
+        self._units = UnitEncoder(lambda parts: map(self._encode_part, parts), special, UNIT_MEMORY)
 
     def _follows(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives these two tokens again.

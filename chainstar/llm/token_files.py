@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chainstar.llm.bpe import read_file
+from chainstar.llm.bpe import byte_letters, read_file
 from chainstar.llm.units import UnitEncoder
 
 HEAD, TABLE = 0x184D2A50, 0x184D2A5E
@@ -34,19 +34,16 @@ FILE_IDS = 1 << 22
 
 
 @lru_cache(maxsize=2)
-def library_encoder(content: str):
-    """Encoder that has the tokenizers library encode each distinct unit, and a function
-    that has it encode all new units of some texts at once."""
+def library_encoder(content: str) -> UnitEncoder:
+    """Encoder that has the tokenizers library encode each distinct unit."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content)
     special = {t["content"]: t["id"] for t in json.loads(content).get("added_tokens", [])}
-    encoder = UnitEncoder(lambda part: tokenizer.encode(part, add_special_tokens=False).ids, special)
-
-    def learn(texts: list[str]) -> None:
-        encoder.learn(texts, lambda parts: [
-            e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
-
-    return encoder, learn
+    opens = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+    space = byte_letters()[ord(" ")]
+    opens[[i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token.startswith(space)]] = True
+    return UnitEncoder(lambda parts: [
+        e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], special, opens=opens)
 
 
 def pack(names: list[int | None], ids: list[np.ndarray], place: tuple[int, int]) -> bytes:
@@ -101,24 +98,23 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int = 0)
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_file(tokenizer))
 
-    def documents(batches, learn):
+    def documents(batches):
+        encoder = library_encoder(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                learn(texts)
-                yield from zip(part.column("doc_id").to_pylist(), texts, strict=True)
+                yield from zip(part.column("doc_id").to_pylist(), encoder.all_ids(texts), strict=True)
 
     def run(batches):
-        (encoder, learn), part = library_encoder(shared.value), TaskContext.get().partitionId()
-        names, ids, held, number = [], [], 0, 0
+        part, names, ids, held, number = TaskContext.get().partitionId(), [], [], 0, 0
 
         def flush():
             content = pack(names, ids, (part, number))[:-len(LAST)]
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["value"])
 
-        for name, text in documents(batches, learn):
-            own = np.append(encoder.ids(text), np.uint32(end))
+        for name, own in documents(batches):
+            own = np.append(own, np.uint32(end))
             if names and held + len(own) > FILE_IDS:
                 yield flush()
                 names, ids, held, number = [], [], 0, number + 1
