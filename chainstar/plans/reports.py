@@ -9,9 +9,15 @@ Plan shape (eager aggregation): the fact is first aggregated into the
 additive measure parts per (dimension keys needed, fact attributes asked for),
 which Spark does partially inside each task before any shuffle. Only those
 per-key parts are joined to the (column-pruned, pre-filtered) dimensions and
-then rolled up to the requested groups. The fact never crosses a join row by
-row, so the plan costs one scan plus one small shuffle per level whatever the
-fact's size, and a hot key collapses to one row per task.
+then rolled up to the requested groups. So the plan costs one scan plus one small
+shuffle per level whatever the fact's size, and a hot key collapses to one row
+per task.
+
+Two things would leave about as many parts as fact rows: single days beside
+another key, and products by suppliers. So calendar attributes are derived before
+the first aggregation unless only the calendar is asked for, and a query of product
+and supplier attributes looks up the products first, row by row. Its parts are
+then one per supplier and group.
 """
 
 from __future__ import annotations
@@ -97,38 +103,50 @@ def star_parts(star: Star, by: Sequence[str] = (), where: Mapping[str, Sequence]
             fact = fact.filter(slicer(attr, values))
     if PERIOD in fact.columns:
         fact = _prune_months(fact, where)
+    if len(dims_needed) > 1 and "date" in dims_needed and star.calendar_covers_fact:
+        fact = _with_attributes(star, fact, "date", homes, where)
+        dims_needed.remove("date")
+        fact_by += [a for a in by if homes[a] == "date"]
+    if {"products", "suppliers"} <= set(dims_needed):
+        fact = _with_attributes(star, fact, "products", homes, where)
+        dims_needed.remove("products")
+        fact_by += [a for a in by if homes[a] == "products"]
     keys = [DIMENSIONS[d][0] for d in dims_needed]
     first = M.part_aggregations() + [c.alias(n) for n, c in extra.items()]
     parts = fact.groupBy(*keys, *fact_by).agg(*first)
-
     for dim in dims_needed:
-        key, _ = DIMENSIONS[dim]
-        attrs = sorted({a for a, h in homes.items() if h == dim})
-        if dim == "date" and star.calendar_covers_fact:
-            # Every fact date has its calendar row, and calendar attributes are
-            # functions of the date: derive them on the aggregated rows.
-            derived = calendar_attributes(key)
-            parts = parts.withColumns({a: derived[a] for a in attrs})
-            for attr in attrs:
-                if attr in where:
-                    parts = parts.filter(slicer(attr, where[attr]))
-            continue
-        table = _dim_frame(star, dim).select(F.col(key).alias("_dim_key"), *attrs)
-        filtered = False
-        for attr in attrs:
-            if attr in where:
-                table = table.filter(slicer(attr, where[attr]))
-                filtered = True
-        if dim == "date":
-            # The calendar has one row per day of the order span: its size is
-            # bounded by the span, not by the data, so it is always broadcast.
-            table = F.broadcast(table)
-        parts = parts.join(table, parts[key] == table["_dim_key"],
-                           "inner" if filtered else "left").drop("_dim_key")
+        parts = _with_attributes(star, parts, dim, homes, where)
     rollup = M.part_rollups() + [F.sum(n).alias(n) for n in extra]
     return parts.groupBy(*by).agg(*rollup)
 
 
+def _with_attributes(star: Star, rows: DataFrame, dim: str, homes: Mapping[str, str],
+                     where: Mapping[str, Sequence]) -> DataFrame:
+    """Add the attributes of ``homes`` that ``dim`` owns to rows with its key, and apply its slicers."""
+    key, _ = DIMENSIONS[dim]
+    attrs = sorted({a for a, h in homes.items() if h == dim})
+    if dim == "date" and star.calendar_covers_fact:
+        # Every fact date has its calendar row, and calendar attributes are
+        # functions of the date.
+        derived = calendar_attributes(key)
+        rows = rows.withColumns({a: derived[a] for a in attrs})
+        for attr in attrs:
+            if attr in where:
+                rows = rows.filter(slicer(attr, where[attr]))
+        return rows
+    table = _dim_frame(star, dim).select(F.col(key).alias("_dim_key"), *attrs)
+    filtered = False
+    for attr in attrs:
+        if attr in where:
+            table = table.filter(slicer(attr, where[attr]))
+            filtered = True
+    if dim == "date":
+        # The calendar has one row per day of the order span: its size is
+        # bounded by the span, not by the data, so it is always broadcast.
+        table = F.broadcast(table)
+    return rows.join(table, rows[key] == table["_dim_key"], "inner" if filtered else "left").drop("_dim_key")
+
+
 def supplier_risk(star: Star, by: Sequence[str] = (),
                   where: Mapping[str, Sequence] | None = None) -> DataFrame:
     """Risk index per group of supplier attributes, under supplier slicers only."""

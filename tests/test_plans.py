@@ -11,13 +11,20 @@ from chainstar.jobs import reports, star
 from chainstar.operators.dedup import keep_first
 from chainstar.operators.fact import product_lookup
 from chainstar.plans.pipeline import open_star, store_star
-from chainstar.plans.reports import delivery_by_quarter_and_tier
-from chainstar.plans.star import Star, arrange_fact, build_star, fact_from_sources, lines_from_sources
+from chainstar.plans.reports import aggregate_parts, delivery_by_quarter_and_tier
+from chainstar.plans.star import (
+    Star,
+    arrange_fact,
+    build_star,
+    fact_from_sources,
+    lines_from_sources,
+)
 from chainstar.sources import layout
 from chainstar.sources.raw import Sources, load_sources, read_raw
 from chainstar.sources.schemas import RAW_SCHEMAS
 from chainstar.sources.storage import new_run_dir
 from chainstar.streaming.incremental import FirstLoaded
+from tests.builders import small_warehouse
 
 
 def plan(df, mode="formatted"):
@@ -203,3 +210,13 @@ def test_a_star_is_stored_from_its_unfinished_rows(spark):
     store_star(Star(fact=unused, fact_lines=built.fact_lines, dim_products=built.dim_products,
                     dim_suppliers=built.dim_suppliers, dim_date=None), path)
     assert spark.read.parquet(f"{path}/dim_products").count() == 0
+
+
+def test_products_are_looked_up_before_the_fact_is_summed_by_supplier(spark):
+    parts = aggregate_parts(build_star(small_warehouse(spark)))
+    text = parts._jdf.queryExecution().optimizedPlan().toString()
+    sums = [keys for keys in re.findall(r"Aggregate \[(.*?)\]", text) if "supplier_sk" in keys]
+    assert sums and not any(key in keys for keys in sums for key in ("product_sk", "date_sk", "order_date"))
+    rows = {(r.financial_period_code, r.product_category, r.supplier_country):
+            (r.fact_rows, r.quantity_ordered, r.on_time_rows) for r in parts.collect()}
+    assert rows == {("2024-01", "tools", "CHINA"): (4, 29, 3)}
