@@ -113,11 +113,16 @@ class FactInputs:
     """Whether all of it is read from files as it is."""
 
 
-def fact_inputs(sources: Sources) -> FactInputs:
+def fact_inputs(sources: Sources, months: Sequence[str] | None = None) -> FactInputs:
+    """Inputs of the fact; with ``months`` ('yyyy-MM'), only stock of these months."""
     # One product frame serves the prices and both orphan checks (its ids are
     # those of the deduplicated products), so Spark plans its shuffle once.
     prices = facts.product_prices(clean_products(sources.products))
-    stock = clean_inventory(sources.inventory_status, prices, raw_products=sources.products)
+    # Copies of a snapshot have the same date, so the month can be picked before they are dropped.
+    snapshots = sources.inventory_status
+    if months is not None:
+        snapshots = snapshots.where(F.substring("snapshot_date", 1, 7).isin(*months))
+    stock = clean_inventory(snapshots, prices, raw_products=sources.products)
     return FactInputs(
         product_lookup=facts.product_lookup(prices, stock),
         dedup_suppliers=dedup(sources, "suppliers"),
@@ -192,7 +197,7 @@ def lines_from_sources(sources: Sources, months: Sequence[str] | None = None) ->
         wanted = F.substring("order_date", 1, 7).isin(*months)
         needed = (*RAW_KEYS["purchase_orders"], "ingest_seq", "order_date")
         orders = orders.withColumns({c: F.when(wanted, F.col(c)) for c in orders.columns if c not in needed})
-    lines = fact_lines(order_details(keep_first(orders, RAW_KEYS["purchase_orders"]), fact_inputs(sources)))
+    lines = fact_lines(order_details(keep_first(orders, RAW_KEYS["purchase_orders"]), fact_inputs(sources, months)))
     return lines if months is None else lines.where(month_code("order_date").isin(*months))
 
 

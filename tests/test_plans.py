@@ -17,6 +17,7 @@ from chainstar.plans.star import (
     arrange_fact,
     build_star,
     fact_from_sources,
+    fact_inputs,
     lines_from_sources,
 )
 from chainstar.sources import layout
@@ -24,7 +25,7 @@ from chainstar.sources.raw import Sources, load_sources, read_raw
 from chainstar.sources.schemas import RAW_SCHEMAS
 from chainstar.sources.storage import new_run_dir
 from chainstar.streaming.incremental import FirstLoaded
-from tests.builders import small_warehouse
+from tests.builders import small_warehouse, sources
 
 
 def plan(df, mode="formatted"):
@@ -220,3 +221,10 @@ def test_products_are_looked_up_before_the_fact_is_summed_by_supplier(spark):
     rows = {(r.financial_period_code, r.product_category, r.supplier_country):
             (r.fact_rows, r.quantity_ordered, r.on_time_rows) for r in parts.collect()}
     assert rows == {("2024-01", "tools", "CHINA"): (4, 29, 3)}
+
+
+def test_a_refresh_of_some_months_moves_only_their_stock(spark):
+    rows = sources(spark, products=[dict(product_id="P1")], inventory_status=[
+        dict(snapshot_date=day, product_id="P1") for day in ("2024-01-31", "2024-02-01", "2024-02-01 08:00", "2024-03-01")])
+    found = fact_inputs(rows, ["2024-02"]).product_lookup.first()
+    assert {str(day): len(snaps) for day, snaps in found["_stock"].items()} == {"2024-02-01": 2}
